@@ -83,8 +83,9 @@ def topic_text(col: Column | str) -> Column:
     whitespace and digit-only words; punctuation but ``+`` and ``-`` to spaces;
     collapse."""
     c = F.lower(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")))
-    c = F.regexp_replace(c, f"[^{WS}]*@[^{WS}]*", "")
-    c = F.regexp_replace(c, f"http[^{WS}]*", "")
+    # the token regexes only run on texts that can match them
+    c = F.when(F.instr(c, "@") > 0, F.regexp_replace(c, f"[^{WS}]*@[^{WS}]*", "")).otherwise(c)
+    c = F.when(F.instr(c, "http") > 0, F.regexp_replace(c, f"http[^{WS}]*", "")).otherwise(c)
     c = F.regexp_replace(c, f"(?<![{WORD}])\\p{{Nd}}+(?![{WORD}])", "")
     c = F.regexp_replace(c, f"[^{WORD}{WS}+\\-]", " ")
     return collapse_ws(c)
