@@ -23,18 +23,24 @@ def job_function(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck_over(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
-    yield con
-    con.close()
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return con
 
 
+# sf0.01, and a small copy of the tables with NULLs, repeated rows and repeated keys
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    result = job_function(name)(spark, sf001)
+def test_job_matches_reference_sql(spark, folder, name):
+    from conftest import DATA_DIR
+    path = os.path.join(DATA_DIR, folder)
+    result = job_function(name)(spark, path)
+    duck = duck_over(path)
     expected = duck.execute(reference_sql(name))
     expected_cols = [d[0] for d in expected.description]
     expected_rows = expected.fetchall()
