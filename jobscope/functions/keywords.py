@@ -75,12 +75,10 @@ def lookup_or_keep(col: Column | str, table: dict[str, str]) -> Column:
 def found_keywords(col: Column | str, keywords: list[str], match: str = "substring") -> Column:
     """Keywords found in the lower-cased text, in list order, each once.
     NULL text gives an empty list."""
+    # one conditional element per keyword (no lambda), so the lowered text is
+    # computed once per row by common-subexpression elimination
     text = F.lower(F.coalesce(_c(col), F.lit("")))
-    kws = F.array(*[F.lit(k) for k in keywords])
-    if match == "word":
-        return F.filter(kws, lambda k: text.rlike(
-            F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), k, F.lit(r"\E(?![\p{L}\p{N}_])"))))
-    return F.filter(kws, lambda k: text.contains(k))
+    return F.array_compact(F.array(*[F.when(_found(text, k, match), F.lit(k)) for k in keywords]))
 
 
 def extract_skills(col: Column | str, skills: list[str] | None = None,
@@ -101,10 +99,9 @@ def taxonomy_entries(taxonomy=None) -> list[tuple[int, str, str]]:
 def taxonomy_skills(col: Column | str, taxonomy=None) -> Column:
     """Taxonomy skills found in the text, as ``array<struct<position, skill, category>>``."""
     text = F.lower(F.coalesce(_c(col), F.lit("")))
-    entries = F.array(*[
-        F.struct(F.lit(p).alias("position"), F.lit(s).alias("skill"), F.lit(c).alias("category"))
-        for p, s, c in taxonomy_entries(taxonomy)])
-    return F.filter(entries, lambda e: text.contains(e["skill"]))
+    return F.array_compact(F.array(*[
+        F.when(text.contains(s), F.struct(F.lit(p).alias("position"), F.lit(s).alias("skill"), F.lit(c).alias("category")))
+        for p, s, c in taxonomy_entries(taxonomy)]))
 
 
 def marker_count(col: Column | str, markers: list[str]) -> Column:
