@@ -1,8 +1,9 @@
 """Skill demand over active postings.
 
-Skills are found per posting with a JVM ``filter`` over a literal keyword
-array (each skill at most once per posting), exploded, and counted with one
-``groupBy``. Top lists are taken from the aggregated counts.
+Skills are found per posting as an array of the keywords the lower-cased
+description contains (each skill at most once, in list order, computed in the
+JVM), exploded, and counted with one ``groupBy``. Top lists are taken from
+the aggregated counts.
 """
 
 from __future__ import annotations
@@ -93,8 +94,8 @@ def skill_tables(postings: DataFrame, skills=None, taxonomy=None) -> tuple[DataF
 def write_skill_tables(postings: DataFrame, out_dir: str, skills=None) -> DataFrame:
     """Write the skills table and the bridge under ``out_dir``; return the skills table."""
     table, bridge = skill_tables(postings, skills)
-    bridge.write.mode("overwrite").parquet(f"{out_dir}/job_skills")
-    table.write.mode("overwrite").parquet(f"{out_dir}/skills")
+    bridge.write.mode("errorifexists").parquet(f"{out_dir}/job_skills")
+    table.write.mode("errorifexists").parquet(f"{out_dir}/skills")
     return postings.sparkSession.read.parquet(f"{out_dir}/skills")
 
 

@@ -173,7 +173,7 @@ def market_trends_table(postings: DataFrame) -> DataFrame:
 
 def write_market_trends(postings: DataFrame, out_dir: str) -> DataFrame:
     """Write the trends table under ``out_dir`` and read it back."""
-    market_trends_table(postings).write.mode("overwrite").parquet(f"{out_dir}/market_trends")
+    market_trends_table(postings).write.mode("errorifexists").parquet(f"{out_dir}/market_trends")
     return postings.sparkSession.read.parquet(f"{out_dir}/market_trends")
 
 

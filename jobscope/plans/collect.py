@@ -21,7 +21,7 @@ def collect_postings(jobs: DataFrame, pages: DataFrame, out_dir: str) -> dict[st
     the upsert reads them back.
     """
     spark = pages.sparkSession
-    collected_records(pages).write.mode("overwrite").parquet(f"{out_dir}/records")
+    collected_records(pages).write.mode("errorifexists").parquet(f"{out_dir}/records")
     records = spark.read.parquet(f"{out_dir}/records")
     result = write_upsert(jobs, records, f"{out_dir}/upsert")
     result["records"] = records

@@ -57,7 +57,7 @@ def standardized_for_trends(postings: DataFrame) -> DataFrame:
 
 
 def _stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("errorifexists").parquet(path)
     return frame.sparkSession.read.parquet(path)
 
 

@@ -6,7 +6,7 @@ with the batch upsert of :mod:`jobscope.operators.ingest`:
 
 - records are read with an explicit schema;
 - the batch's new table snapshot, rejects and run-log rows are written under
-  ``<state>/batches/<batch_id>/``;
+  a fresh ``<state>/batches/<batch_id>-<attempt>/`` folder;
 - a snapshot is published only after all of its files are written, by
   appending one row to the ``<state>/manifest`` table;
 - a batch id that is already in the manifest is skipped, so a replay after a
@@ -60,8 +60,10 @@ def apply_batch(spark: SparkSession, records: DataFrame, batch_id: int, state_di
         return
     if records.limit(1).count() == 0:
         return
+    import uuid
     jobs = spark.read.parquet(current_table_path(spark, state_dir, initial_path))
-    out_dir = f"{state_dir}/batches/{batch_id}"
+    # a fresh folder per attempt: a retried batch never writes over an earlier attempt's files
+    out_dir = f"{state_dir}/batches/{batch_id}-{uuid.uuid4().hex[:12]}"
     write_upsert(jobs, records, out_dir)
     # append this batch's runs to the persistent run log and rejects
     spark.read.parquet(f"{out_dir}/run_log").write.mode("append").parquet(f"{state_dir}/run_log")
