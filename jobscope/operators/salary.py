@@ -51,13 +51,17 @@ def salary_box_summary(postings: DataFrame, by: str = "sector") -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group and overall
     (the overall row has a NULL group).
 
-    Quartiles come from one aggregation over the group rows plus a copy of
-    every salary tagged as the overall group; the fences are then joined back
-    by group (one small row per group) to find whiskers and outliers.
+    One scan tags every salary into its group and into the overall group
+    (an ``explode`` of two tags), quartiles come from one aggregation, and the
+    fences are joined back by group (one small row per group) to find whiskers
+    and outliers.
     """
     sal = stated_salaries(postings, [by])
-    tagged = (sal.where(F.col(by).isNotNull()).withColumn("overall", F.lit(False))
-              .unionByName(sal.withColumn(by, F.lit(None).cast("string")).withColumn("overall", F.lit(True))))
+    tags = F.array(F.struct(F.col(by).alias("key"), F.lit(False).alias("overall")),
+                   F.struct(F.lit(None).cast("string").alias("key"), F.lit(True).alias("overall")))
+    tagged = (sal.select("salary_avg", F.inline(tags))
+              .where(F.col("overall") | F.col("key").isNotNull())
+              .withColumnRenamed("key", by))
     q = tagged.groupBy("overall", by).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("salary_avg", [0.25, 0.5, 0.75]).alias("q"))
     q = q.select(F.col("overall").alias("q_overall"), F.col(by).alias("q_key"), "n",
