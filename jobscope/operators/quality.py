@@ -57,11 +57,21 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 def quality_score(df: DataFrame) -> DataFrame:
     """(mean completeness + 100 - duplicate percent) / 2, with the count of
-    reversed salary ranges reported beside it."""
-    completeness = column_completeness(df).agg(F.avg("complete_pct").alias("completeness"))
-    dup = duplicate_rows(df).select("duplicate_pct")
-    invalid = df.agg(F.count_if(F.col("salary_min") > F.col("salary_max")).alias("invalid_salary_ranges"))
-    out = with_scalars(with_scalars(completeness, dup), invalid)
+    reversed salary ranges reported beside it.
+
+    NULL counts of every column and the reversed ranges come from one
+    aggregate pass; duplicates need their own grouping on all columns.
+    """
+    names = df.columns
+    agg = df.agg(F.count(F.lit(1)).alias("rows"),
+                 *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)],
+                 F.count_if(F.col("salary_min") > F.col("salary_max")).alias("invalid_salary_ranges"))
+    complete = [F.lit(100.0) - pct(F.col(f"n{i}"), F.col("rows")) for i in range(len(names))]
+    total = complete[0]
+    for c in complete[1:]:
+        total = total + c
+    scores = agg.select((total / len(names)).alias("completeness"), "invalid_salary_ranges")
+    out = with_scalars(scores, duplicate_rows(df).select("duplicate_pct"))
     return out.select("completeness", "duplicate_pct",
                       ((F.col("completeness") + 100.0 - F.col("duplicate_pct")) / 2.0).alias("quality_score"),
                       "invalid_salary_ranges")
