@@ -26,6 +26,7 @@ TREES = 30
 DEPTH = 3
 RATE = 0.3
 BINS = 32
+PURPOSE = [11, 12]      # features that count the words for main text and for other parts
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
@@ -130,10 +131,13 @@ def measured(nodes: list[Node]) -> np.ndarray:
         up = node.parent or node
         siblings = len(up.parts)
         name = f"{node.tag} {node.about}"
+        purpose = len(CONTENT_WORDS.findall(name)), len(OTHER_WORDS.findall(name))
+        if not any(purpose):  # then that of the nearest element around it that names one
+            purpose = rows[up.number, PURPOSE]
         row[:] = (node.chars, node.chars / whole, node.linked / max(node.chars, 1), node.stops / max(node.chars, 1),
                   node.chars / (node.inside + 1), node.depth, node.inside, siblings, node.chars / max(up.chars, 1),
                   (node.number - up.number) / max(up.inside, 1), node.tag in BLOCKS,
-                  len(CONTENT_WORDS.findall(name)), len(OTHER_WORDS.findall(name)))
+                  *purpose)
     return rows
 
 
@@ -259,6 +263,8 @@ def learn_pages(pages: DataFrame, rows: int = TRAINING_PAGES) -> BoostedTrees:
     Labels come from pages that say what their parts are for, by elements such
     as ``article``, ``nav`` or ``footer``; the element's name itself is no
     feature but for the words in it, so that the trees also serve other pages.
+    Every example of main text is also given as one of other text under a name
+    that says so: long comments read like an article, and only names tell them apart.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,7 +281,10 @@ def learn_pages(pages: DataFrame, rows: int = TRAINING_PAGES) -> BoostedTrees:
     table = (usable.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20))
              .mapInArrow(label, "features array<float>, label int").toPandas())
     x = np.stack(table["features"].to_numpy()) if len(table) else np.zeros((0, 13), np.float32)
-    return BoostedTrees(x, table["label"].to_numpy(np.float64))
+    y = table["label"].to_numpy(np.float64)
+    other = x[y == 1].copy()
+    other[:, PURPOSE] = (0, 1)
+    return BoostedTrees(np.vstack([x, other]), np.concatenate([y, np.zeros(len(other))]))
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
