@@ -93,7 +93,7 @@ class PieceModel:
         """Log-probability of each text in each language."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        each = self.words(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        each = self.words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         upto = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(each, axis=0)])
         return upto[offsets[1:]] - upto[offsets[:-1]]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,23 +28,27 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 50_000      # pieces that are packed together
-SEARCH_STEPS = 200_000     # fillings that the search tries before it settles for the best so far
+SEARCH_STEPS = 50_000      # fillings that the search tries before it settles for the best so far
 REMEMBERED = 400_000       # words whose ids a worker keeps
 
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Token ids of words, as little-endian 32-bit numbers.
+    """Token ids of words, as 32-bit numbers.
 
     The tokenizer drops white space and joins nothing across it, so the ids of
-    a text are those of its words in a row.
+    a text are those of its words in a row. Nor does it join letters with
+    the full stop or comma after them. A word of Latin letters is all one unit
+    to it, which its BPE model takes directly; other words take the long way.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
@@ -52,23 +57,52 @@ class WordEncoder:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        new = [w for w in words if w not in known]
-        for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+        other = []
+        for word in words:
+            if word in known:
+                continue
+            letters = word.rstrip(",.")
+            if not latin(letters):
+                other.append(word)
+                continue
+            found = known.get(letters)
+            if found is None:
+                text = letters.lower() if letters.isascii() else self.as_bytes(letters.lower())[0][0]
+                found = known[letters] = array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
+            if letters != word:
+                known[word] = found + self.whole([word[len(letters):]])[0]
+        for at in range(0, len(other), 5000):
+            self.whole(other[at:at + 5000])
         return [known[w] for w in words]
 
+    def whole(self, words: list[str]) -> list[bytes]:
+        """Ids of any words, by way of the whole tokenizer; single signs are remembered."""
+        if len(words) == 1 and words[0] in self.known:
+            return [self.known[words[0]]]
+        found = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.known.update(zip(words, found))
+        return found
+
+
+def latin(word: str) -> bool:
+    """Letters only, all of Latin-1, whose lower case and normal form leave no choice."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
 
 def text_ids(texts: pa.Array, encoder: WordEncoder) -> Iterator[bytes]:
     """The token ids of each text."""
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    ids = encoder.ids(coded.dictionary.to_pylist())
+    ids = encoder.ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+    length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    start = np.cumsum(length) - length
     index = coded.indices.to_numpy()
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        yield b"".join([ids[i] for i in index[low:high].tolist()])
+    upto = np.concatenate([[0], np.cumsum(length[index])])
+    place = np.arange(upto[-1]) + np.repeat(start[index] - upto[:-1], length[index])
+    tokens = np.frombuffer(b"".join(ids), np.uint32)[place]
+    ends = upto[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+    for low, high in zip(ends, ends[1:]):
+        yield tokens[low:high].tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
@@ -86,8 +120,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SE
         if tokenizer_path not in _encoders:
             _encoders[tokenizer_path] = WordEncoder(tokenizer_path)
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 2000):
+                batch = whole.slice(at, 2000)
                 rows = []
                 for row, ids in enumerate(text_ids(batch["text"], _encoders[tokenizer_path])):
                     ids += end
@@ -193,14 +227,13 @@ def completed(sizes: list[int], capacity: int, steps: int = SEARCH_STEPS) -> lis
             stock.take((largest,))
             room = capacity - largest
             smallest = (stock.there & -stock.there).bit_length() - 1
-            found = []
             for waste in range(min(spare, room) + 1):
                 if room - waste and room - waste < smallest:
                     continue
-                found = [((largest, *rest), waste) for rest in stock.sums(room - waste, room - waste, 3)]
-                stock.take((largest,), back=True)
-                yield from found
-                stock.take((largest,))
+                for rest in stock.sums(room - waste, room - waste, 3):
+                    stock.take((largest,), back=True)  # the search has put all back when it asks for the next
+                    yield (largest, *rest), waste
+                    stock.take((largest,))
             stock.take((largest,), back=True)
 
         open_ = [fillings(spare)]

@@ -40,7 +40,7 @@ def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    each = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), object)) if len(coded) else np.zeros(0, np.uint64)
+    each = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False)) if len(coded) else np.zeros(0, np.uint64)
     hashes = each[coded.indices.to_numpy()]
     length = np.diff(words.offsets.to_numpy())
     count = np.maximum(length - SEED_WORDS + 1, 0)

@@ -85,7 +85,7 @@ def count_tokens(texts: pa.Array, counter: PartCounter) -> np.ndarray:
     plain = pc.if_else(unsafe, "", texts)
     parts = pc.split_pattern(pc.replace_substring(plain, " ", MARK + " "), MARK)
     coded = parts.flatten().dictionary_encode()
-    each = counter.counts(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    each = counter.counts(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
     ends = np.concatenate([[0], np.cumsum(each)])
     offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
     counts = ends[offsets[1:]] - ends[offsets[:-1]]
