@@ -8,6 +8,7 @@ these rules. ``match="word"`` switches to whole-word matching.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,10 +76,14 @@ def lookup_or_keep(col: Column | str, table: dict[str, str]) -> Column:
 def found_keywords(col: Column | str, keywords: list[str], match: str = "substring") -> Column:
     """Keywords found in the lower-cased text, in list order, each once.
     NULL text gives an empty list."""
-    # one conditional element per keyword (no lambda), so the lowered text is
-    # computed once per row by common-subexpression elimination
-    text = F.lower(F.coalesce(_c(col), F.lit("")))
-    return F.array_compact(F.array(*[F.when(_found(text, k, match), F.lit(k)) for k in keywords]))
+    return _of_lowered(col, lambda text: F.array(*[F.when(_found(text, k, match), F.lit(k)) for k in keywords]))
+
+
+def _of_lowered(col: Column | str, found: Callable[[Column], Column]) -> Column:
+    """The non-null elements of an array made from the lower-cased text. The text
+    is bound as a lambda's argument, so it is lowered once, not for every element."""
+    lowered = F.array(F.lower(F.coalesce(_c(col), F.lit(""))))
+    return F.transform(lowered, lambda text: F.array_compact(found(text)))[0]
 
 
 def extract_skills(col: Column | str, skills: list[str] | None = None,
@@ -98,8 +103,7 @@ def taxonomy_entries(taxonomy=None) -> list[tuple[int, str, str]]:
 
 def taxonomy_skills(col: Column | str, taxonomy=None) -> Column:
     """Taxonomy skills found in the text, as ``array<struct<position, skill, category>>``."""
-    text = F.lower(F.coalesce(_c(col), F.lit("")))
-    return F.array_compact(F.array(*[
+    return _of_lowered(col, lambda text: F.array(*[
         F.when(text.contains(s), F.struct(F.lit(p).alias("position"), F.lit(s).alias("skill"), F.lit(c).alias("category")))
         for p, s, c in taxonomy_entries(taxonomy)]))
 

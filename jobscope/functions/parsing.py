@@ -97,7 +97,13 @@ def parse_posting_date(col: Column | str, formats: list[str] | None = None) -> C
     return F.when(blank, F.lit(None).cast("date")).otherwise(F.coalesce(F.to_date(parsed), iso_date))
 
 
-def url_valid(col: Column | str, pattern: str | None = None) -> Column:
-    """Whether the whole url matches the collector's url rule; NULL or '' is false."""
+def url_valid(col: Column | str) -> Column:
+    """Whether a url is http(s), then a known kind of host, an optional port,
+    and nothing, ``/``, or ``/`` or ``?`` with more after it. NULL or '' is false."""
     u = _c(col)
-    return F.coalesce(u.rlike(pattern or rules.URL_PATTERN), F.lit(False)) & (F.coalesce(u, F.lit("")) != "")
+    parts = r"(?is)\Ahttps?://([^/?:]*)(:[^/?]*)?(.*)\z"
+    host, port, rest = (F.regexp_extract(u, parts, n) for n in (1, 2, 3))
+    known = F.lit(False)
+    for kind in rules.URL_HOSTS.values():
+        known = known | host.rlike(rf"(?i)\A(?:{kind})\z")
+    return F.coalesce(known & port.rlike(r"\A(:[0-9]+)?\z") & rest.rlike(r"\A(/?|[/?]\S+)\z"), F.lit(False))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,5 +74,10 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return df.orderBy(*order).limit(k).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A timestamp without zone. (A plain datetime literal shifts with the machine's time zone.)"""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def pct(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double") * 100.0, den.cast("double"))

@@ -51,9 +51,13 @@ def _pages(pages: DataFrame, kind: str) -> DataFrame:
 def extract_with_layout(pages: DataFrame, layouts: dict[str, dict] | None = None,
                         kind: str = "listing") -> DataFrame:
     """One raw record per posting item on listing pages, using the layout of
-    each page's site (``layouts`` maps ``source`` to a layout description)."""
+    each page's site (``layouts`` maps ``source`` to a layout description).
+    Fields that only a given layout has follow the common columns, as text."""
     layouts = layouts or LISTING_LAYOUTS
-    names = [f.name for f in LISTING_SCHEMA.fields]
+    known = [f.name for f in LISTING_SCHEMA.fields]
+    own = sorted({f for layout in layouts.values() for f in layout["fields"]} - set(known))
+    schema = T.StructType([*LISTING_SCHEMA.fields, *[T.StructField(f, T.StringType()) for f in own]])
+    names = known + own
 
     def parse(batches):
         for pdf in batches:
@@ -67,11 +71,12 @@ def extract_with_layout(pages: DataFrame, layouts: dict[str, dict] | None = None
                     row = {"fetch_id": rec.fetch_id, "run_id": rec.run_id, "fetched_at": rec.fetched_at,
                            "page_url": rec.page_url, "source": rec.source, "item_index": i}
                     row.update({f: item.get(f) for f in LISTING_FIELDS})
+                    row.update({f: None if item.get(f) is None else str(item[f]) for f in own})
                     likes = item.get("likes")
                     row["likes"] = likes if likes is not None else (0 if "likes" in layout["fields"] else None)
                     rows.append(row)
             yield pd.DataFrame(rows, columns=names)
-    return _pages(pages, kind).mapInPandas(parse, LISTING_SCHEMA)
+    return _pages(pages, kind).mapInPandas(parse, schema)
 
 
 def extract_listings(pages: DataFrame) -> DataFrame:

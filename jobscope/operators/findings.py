@@ -24,7 +24,11 @@ def headline_findings(postings: DataFrame) -> DataFrame:
         F.lit("top_location").alias("finding"), F.col("location").alias("subject"), F.col("count").cast("double").alias("value"))
     skill = top_taxonomy_skills(postings, 1).select(
         F.lit("top_skill").alias("finding"), F.col("skill").alias("subject"), F.col("postings").cast("double").alias("value"))
-    return total.unionByName(sector).unionByName(location).unionByName(mean_min).unionByName(skill)
+    found = total.unionByName(sector).unionByName(location).unionByName(mean_min).unionByName(skill)
+    # a finding without any value, such as no sector at all, still gets its row
+    names = F.array(*[F.lit(n) for n in ("total_postings", "top_sector", "top_location", "mean_salary_min", "top_skill")])
+    every = postings.agg(F.explode(names).alias("finding"))
+    return every.join(found, "finding", "left").select("finding", "subject", "value")
 
 
 def growth_outlook(postings: DataFrame, n_sectors: int = 3, n_skills: int = 5) -> DataFrame:

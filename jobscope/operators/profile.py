@@ -19,7 +19,7 @@ from jobscope import rules
 from jobscope.functions import keywords as kw
 from jobscope.functions import text as tx
 from jobscope.operators.common import (pct, rank_within, top_k, top_values, unpivot_fields,
-                                       value_counts, with_scalars)
+                                       value_counts, with_scalars, wall_clock)
 from jobscope.operators.postings import with_salary_avg
 from jobscope.sources.tables import load_active
 
@@ -37,7 +37,7 @@ def market_overview(postings: DataFrame, as_of: dt.datetime = AS_OF) -> DataFram
         F.count_distinct("company").alias("unique_companies"),
         F.count_distinct("sector").alias("unique_sectors"),
         F.count_distinct("location").alias("unique_locations"),
-        F.count_if(F.col("date_scraped") >= F.lit(since)).alias("recent_jobs"),
+        F.count_if(F.col("date_scraped") >= wall_clock(since)).alias("recent_jobs"),
     )
 
 
@@ -49,7 +49,7 @@ def date_coverage(postings: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     return agg.select(
         "first_posted", "last_posted",
         F.datediff("last_posted", "first_posted").cast("int").alias("span_days"),
-        F.floor(F.timestamp_diff("SECOND", F.col("last_scraped"), F.lit(as_of).cast("timestamp_ntz")) / 86400.0)
+        F.floor(F.timestamp_diff("SECOND", F.col("last_scraped"), wall_clock(as_of)) / 86400.0)
         .cast("bigint").alias("days_since_last_scrape"),
     )
 
@@ -133,7 +133,8 @@ def correlation_matrix(postings: DataFrame, measures=None) -> DataFrame:
         for j in range(len(measures)):
             a, b = min(i, j), max(i, j)
             r = F.col(f"r_{a}_{b}")
-            r = F.when(F.lit(i == j) & r.isNotNull(), F.lit(1.0)).otherwise(F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
+            bounded = F.lit(1.0) if i == j else F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+            r = F.when(r.isNotNull(), bounded)  # greatest and least pass over NULL
             rows.append(F.struct(F.lit(measures[i]).alias("x"), F.lit(measures[j]).alias("y"),
                                  F.col(f"n_{a}_{b}").cast("bigint").alias("n"), r.alias("r")))
     return agg.select(F.inline(F.array(*rows)))
@@ -204,10 +205,10 @@ def text_statistics(postings: DataFrame, fields=("description", "requirements"))
     """Length and word figures per text field; NULL skipped, '' counts as 0."""
     long = postings.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("t")) for f in fields])))
-    long = long.where(F.col("t").isNotNull()).select(
-        "field", F.length("t").alias("len"), tx.word_count("t").alias("words"))
+    long = long.select("field", F.length("t").alias("len"),
+                       F.when(F.col("t").isNotNull(), tx.word_count("t")).alias("words"))
     return long.groupBy("field").agg(
-        F.count(F.lit(1)).alias("non_null"), F.avg("len").alias("mean_length"),
+        F.count("len").alias("non_null"), F.avg("len").alias("mean_length"),
         F.min("len").cast("bigint").alias("min_length"), F.max("len").cast("bigint").alias("max_length"),
         F.sum("words").cast("bigint").alias("total_words"), F.avg("words").alias("mean_words"),
         F.count_if(F.col("len") == 0).alias("empty"))

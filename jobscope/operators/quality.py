@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope import rules
 from jobscope.functions import keywords as kw
-from jobscope.operators.common import pct, top_values, with_scalars
+from jobscope.operators.common import pct, top_values, wall_clock, with_scalars
 from jobscope.operators.postings import with_salary_avg
 from jobscope.sources.tables import load_active, read_table
 
+log = logging.getLogger(__name__)
+
 
 def column_completeness(df: DataFrame) -> DataFrame:
     """Per column: Spark type, NULL count, percent missing and complete, and a
@@ -106,7 +109,7 @@ def purge_inactive(jobs: DataFrame, days: int = 90, as_of: dt.datetime = dt.date
     """Rows kept after deleting inactive postings last updated before midnight
     starting the day ``days`` before ``as_of``. NULL ``updated_at`` is kept."""
     cutoff = dt.datetime.combine((as_of - dt.timedelta(days=days)).date(), dt.time())
-    doomed = (~F.col("is_active")) & (F.col("updated_at") < F.lit(cutoff))
+    doomed = (~F.col("is_active")) & (F.col("updated_at") < wall_clock(cutoff))
     return jobs.where(~F.coalesce(doomed, F.lit(False)))
 
 
@@ -145,5 +148,6 @@ def collection_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purge_inactive_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from jobscope.session import new_run_dir
-    kept, _ = write_purged(read_table(spark, base_dir, "jobs"), new_run_dir(spark, "jobs_purged"))
+    kept, deleted = write_purged(read_table(spark, base_dir, "jobs"), new_run_dir(spark, "jobs_purged"))
+    log.info("deleted %d inactive postings", deleted)
     return kept

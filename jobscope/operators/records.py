@@ -58,15 +58,19 @@ SECTION_PATTERNS = {
     "work_conditions": (r"Conditions?", ["Domaine", "Annonceur"]),
 }
 PHONE_PATTERN = r"(\p{Nd}{3}-\p{Nd}\*+|\p{Nd}{10,})"
-CITY_PATTERN = rf"(?d)Ville[{WS}]*:[{WS}]*(.+?)(?=\n|$)"
+
+
+def between(text: Column, label: str, stop: str) -> Column:
+    """What stands between the first ``label`` and the first ``stop`` after it, or the end.
+    NULL when the label is absent; an empty section gives ''."""
+    after = F.get(F.split(text, label, 2), 1)
+    return F.split(after, stop, 2)[0]
 
 
 def section(text: Column, label: str, stops: list[str]) -> Column:
-    """Text after the first ``label:`` up to the first later stop label or the
-    end; case ignored, spanning lines; trimmed and whitespace collapsed.
-    NULL when the label is absent."""
-    pattern = rf"(?isu){label}[{WS}]*:(.+?)(?={'|'.join(stops)}|$)"
-    return F.when(text.rlike(pattern), collapse_ws(F.regexp_extract(text, pattern, 1)))
+    """A labelled section up to the next stop label, case ignored, with
+    whitespace runs as one space and trimmed ends."""
+    return collapse_ws(between(text, rf"(?iu){label}[{WS}]*:", rf"(?iu){'|'.join(stops)}"))
 
 
 def description_sections(text: Column) -> dict[str, Column]:
@@ -74,8 +78,7 @@ def description_sections(text: Column) -> dict[str, Column]:
     out = {"phone_number": F.when(text.rlike(PHONE_PATTERN), F.regexp_extract(text, PHONE_PATTERN, 1))}
     for name, (label, stops) in SECTION_PATTERNS.items():
         out[name] = section(text, label, stops)
-    out["city"] = F.when(text.rlike(CITY_PATTERN),
-                         F.trim(F.regexp_replace(F.regexp_extract(text, CITY_PATTERN, 1), f"^[{WS}]+|[{WS}]+$", "")))
+    out["city"] = F.regexp_replace(between(text, rf"Ville[{WS}]*:[{WS}]*", r"\n"), f"^[{WS}]+|[{WS}]+$", "")
     return {k: F.when(~blank, v) for k, v in out.items()}
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobscope.operators.common import pct, rank_within, top_k, top_values, with_scalars
+from jobscope.operators.common import pct, rank_within, top_k, top_values, wall_clock, with_scalars
 from jobscope.operators.postings import sector_label
 from jobscope.sources.tables import load_active
 
@@ -114,8 +114,8 @@ def weekly_sector_growth(postings: DataFrame, as_of: dt.datetime = AS_OF, k: int
     top = top_values(postings, "sector", k).where(F.col("count") > min_rows).select("sector")
     rows = postings.join(F.broadcast(top), "sector", "left_semi")
     d = F.col("date_posted").cast("timestamp_ntz")
-    t7 = F.lit(as_of - dt.timedelta(days=7)).cast("timestamp_ntz")
-    t14 = F.lit(as_of - dt.timedelta(days=14)).cast("timestamp_ntz")
+    t7 = wall_clock(as_of - dt.timedelta(days=7))
+    t14 = wall_clock(as_of - dt.timedelta(days=14))
     counts = rows.groupBy("sector").agg(F.count_if(d >= t7).alias("recent"),
                                         F.count_if((d >= t14) & (d < t7)).alias("previous"))
     return (counts.where(F.col("previous") > 0)

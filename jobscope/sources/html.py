@@ -31,30 +31,28 @@ class Node:
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
 
+    def walk(self, skip=()):
+        """Descendant elements and text pieces in document order, each with its
+        parent; a stack instead of recursion, as broken pages nest without end."""
+        stack = [(child, self) for child in reversed(self.children)]
+        while stack:
+            item, parent = stack.pop()
+            if isinstance(item, Node):
+                if item.tag in skip:
+                    continue
+                stack.extend((child, item) for child in reversed(item.children))
+            yield item, parent
+
     def elements(self):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield child
-                yield from child.elements()
+        return (item for item, _ in self.walk() if isinstance(item, Node))
 
     def texts(self):
         """Descendant text pieces in document order, with their parent element."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield from child.texts()
-            else:
-                yield child, self
+        return ((item, parent) for item, parent in self.walk() if not isinstance(item, Node))
 
     def text(self, skip=("script", "style")) -> str:
-        out = []
-        for child in self.children:
-            if isinstance(child, Node):
-                if child.tag not in skip:
-                    out.append(child.text(skip))
-            else:
-                out.append(child)
-        return "".join(out)
+        return "".join(item for item, _ in self.walk(skip) if not isinstance(item, Node))
 
     def next_element_sibling(self) -> "Node | None":
         if self.parent is None:

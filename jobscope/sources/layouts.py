@@ -80,7 +80,7 @@ BOARD_DETAIL = {
     "fields": {
         "description": {"select": "div.job-description"},
         "requirements": {"select": "div.requirements"},
-        "salary": {"keyword_parent": r"(?i)salaire|rémunération|MAD|DH", "parent_words": ["salaire"]},
+        "salary": {"keyword_parent": r"(?i)salaire|rémunération|MAD|DH", "parent_words": ["salaire", "rémunération"]},
         "view_count": {"text_number": r"(?i)vu"},
     },
 }

@@ -57,7 +57,7 @@ def union_by_name(frames: list[tuple[str, DataFrame | None]], tag: str = "source
             continue
         tagged = frame.withColumn(tag, F.lit(name))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
+    return out if out is None else out.select(*[c for c in out.columns if c != tag], tag)
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:

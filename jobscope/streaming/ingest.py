@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,8 +40,20 @@ MANIFEST_SCHEMA = T.StructType([
 def _manifest(spark: SparkSession, state_dir: str) -> DataFrame:
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{state_dir}/manifest")
-    except Exception:  # no batch published yet
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MANIFEST_SCHEMA)  # no batch published yet
+
+
+def published(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    """``run_log`` or ``rejects`` of all published batches; ``None`` before the first.
+
+    Read from the batches' own folders, so a batch that was stopped before it
+    was published, and then applied again, counts once.
+    """
+    folders = [row["table_path"].removesuffix("table") for row in _manifest(spark, state_dir).collect()]
+    return spark.read.parquet(*[f"{folder}{name}" for folder in folders]) if folders else None
 
 
 def current_table_path(spark: SparkSession, state_dir: str, initial_path: str) -> str:
@@ -65,9 +78,6 @@ def apply_batch(spark: SparkSession, records: DataFrame, batch_id: int, state_di
     # a fresh folder per attempt: a retried batch never writes over an earlier attempt's files
     out_dir = f"{state_dir}/batches/{batch_id}-{uuid.uuid4().hex[:12]}"
     write_upsert(jobs, records, out_dir)
-    # append this batch's runs to the persistent run log and rejects
-    spark.read.parquet(f"{out_dir}/run_log").write.mode("append").parquet(f"{state_dir}/run_log")
-    spark.read.parquet(f"{out_dir}/rejects").write.mode("append").parquet(f"{state_dir}/rejects")
     publish = spark.createDataFrame(
         [(batch_id, f"{out_dir}/table", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], MANIFEST_SCHEMA)
     publish.coalesce(1).write.mode("append").parquet(f"{state_dir}/manifest")
@@ -103,5 +113,10 @@ def ingest_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``scraped_records`` into ``jobs`` and return the final table."""
     from jobscope.session import new_run_dir
     from jobscope.sources.tables import table_path
-    return run_ingest_stream(spark, base_dir.rstrip("/"), table_path(base_dir, "jobs"),
-                             new_run_dir(spark, "ingest_stream"), file_glob="scraped_records.parquet")
+    path = table_path(base_dir, "scraped_records")
+    files = spark.read.schema(SCRAPED_RECORDS).parquet(path).inputFiles()
+    folder, names = path, "*.parquet"
+    if len(files) == 1 and files[0].endswith("/scraped_records.parquet"):  # one file; a stream needs its folder
+        folder, names = base_dir.rstrip("/"), "scraped_records.parquet"
+    return run_ingest_stream(spark, folder, table_path(base_dir, "jobs"), new_run_dir(spark, "ingest_stream"),
+                             file_glob=names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators.ingest import write_upsert
 from jobscope.schemas import JOBS, SCRAPED_RECORDS
-from jobscope.streaming.ingest import run_ingest_stream
+from jobscope.streaming.ingest import published, run_ingest_stream
 
 T0 = dt.datetime(2026, 6, 1, 10, 0)
 
@@ -78,5 +78,5 @@ def test_stream_equals_batch(spark, sf0001):
     # restarting the stream over the same files applies nothing twice
     again = run_ingest_stream(spark, sf0001, jobs_path, state, file_glob="scraped_records.parquet")
     assert again.count() == streamed.count()
-    assert spark.read.parquet(f"{state}/run_log").count() == spark.read.parquet(
+    assert published(spark, state, "run_log").count() == spark.read.parquet(
         os.path.join(sf0001, "scraped_records.parquet")).select("run_id").distinct().count()
