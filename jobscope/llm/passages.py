@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobscope.session import saved
@@ -114,7 +114,7 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
             used.add(n)
             chain.append(matches[n])
             n = before[n]
-        if len(chain) > 1:
+        if chain:
             found.append(chain[::-1])
     return found
 
@@ -195,14 +195,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"),
                                         F.min_by("at", "doc_id").alias("other_at"))
               .where("other_id < last").drop("last"))
+    # Smaller documents may hold parts of a passage and draw its seeds to them. One that holds all of
+    # it is then the largest that the seeds around lead to, so it is compared even for a single seed.
+    around = Window.partitionBy("doc_id").orderBy("at").rangeBetween(SEED_WORDS - LEAST_WORDS, LEAST_WORDS - SEED_WORDS)
+    whole = (F.col("other_id") == F.max("other_id").over(around)) & (F.count("*").over(around) > 1)
     matches = (seeds.join(saved(shared, "shared-seeds"), "seed").where("doc_id > other_id")
-               .groupBy("doc_id", "other_id").agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
-               .where(F.size("matches") > 1))
+               .withColumn("whole", whole).groupBy("doc_id", "other_id")
+               .agg(F.collect_set(F.struct("at", "other_at")).alias("matches"), F.max("whole").alias("whole"))
+               .where((F.size("matches") > 1) | F.col("whole")))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([bool(chains([(m["at"], m["other_at"]) for m in row]))
-                                         for row in batch["matches"].to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([whole or any(len(c) > 1 for c in chains([(m["at"], m["other_at"]) for m in row]))
+                                         for row, whole in zip(batch["matches"].to_pylist(), batch["whole"].to_pylist())],
+                                        pa.bool_()))
 
     pairs = saved(matches.mapInArrow(chained, matches.schema), "chained-pairs")
     involved = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
