@@ -211,10 +211,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                         pa.bool_()))
 
     pairs = saved(matches.mapInArrow(chained, matches.schema), "chained-pairs")
-    involved = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
-    texts = saved(docs.where("text is not null").select("doc_id", "text").join(involved, "doc_id", "left_semi"),
-                  "involved-texts")
-    other = texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
+    # Under the same column names on both sides, Spark deals the texts out once and reads them for both joins.
+    texts = docs.where("text is not null").select("doc_id", "text")
 
     names = ["doc_id", "start", "end", "other_id", "other_start", "other_end", "same_words"]
 
@@ -233,8 +231,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                  pa.array(same, pa.int32())], names)
 
     kind = pairs.schema["doc_id"].dataType.simpleString()
-    return (pairs.join(texts, "doc_id").join(other, "other_id")
-            .select("doc_id", "other_id", "matches", "text", "other_text")
+    return (pairs.alias("pair").join(texts.alias("own"), F.expr("pair.doc_id = own.doc_id"))
+            .join(texts.alias("other"), F.expr("pair.other_id = other.doc_id"))
+            .selectExpr("pair.doc_id", "other_id", "matches", "own.text", "other.text as other_text")
             .mapInArrow(align, f"doc_id {kind}, start int, end int, other_id {kind}, "
                                "other_start int, other_end int, same_words int"))
 
