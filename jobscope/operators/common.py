@@ -24,13 +24,18 @@ def unpivot_fields(df: DataFrame, fields: list[str], key: str = "field",
 
 def value_counts(df: DataFrame, fields: list[str]) -> DataFrame:
     """``(field, value, count)`` for every field and value, NULL values included,
-    plus ``field_rows`` (all rows) and ``field_non_null`` per field."""
+    plus ``field_rows`` (all rows), ``field_non_null`` and ``field_values``
+    (distinct non-null values) per field.
+
+    The totals have one row per field, so they are broadcast; the values of a
+    field never meet in one task.
+    """
     counts = unpivot_fields(df, fields).groupBy("field", "value").agg(F.count(F.lit(1)).alias("count"))
-    per_field = Window.partitionBy("field")
-    return (counts
-            .withColumn("field_rows", F.sum("count").over(per_field))
-            .withColumn("field_non_null",
-                        F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)).over(per_field)))
+    totals = counts.groupBy("field").agg(
+        F.sum("count").alias("field_rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)).alias("field_non_null"),
+        F.count("value").alias("field_values"))
+    return counts.join(F.broadcast(totals), "field")
 
 
 def rank_within(df: DataFrame, partition: list[str], order: list[Column], k: int | None,

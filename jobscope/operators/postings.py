@@ -128,18 +128,21 @@ def classify_sector(postings: DataFrame, table=None) -> DataFrame:
 
 # --- text size, cities, language --------------------------------------------
 
-def text_and_city_features(postings: DataFrame, cities=None) -> DataFrame:
-    """Character and word counts of title and description; city flags."""
+def text_and_city_columns(cities=None) -> dict[str, Column]:
     cities = cities or rules.FLAG_CITIES
     loc = F.lower(F.col("location"))
-    return postings.select(
-        "id",
-        F.length("title").cast("int").alias("title_length"),
-        tx.word_count("title").alias("title_word_count"),
-        F.length("description").cast("int").alias("description_length"),
-        tx.word_count("description").alias("description_word_count"),
-        *[F.coalesce(loc.contains(c), F.lit(False)).alias(f"is_{c}") for c in cities],
-    )
+    return {
+        "title_length": F.length("title").cast("int"),
+        "title_word_count": tx.word_count("title"),
+        "description_length": F.length("description").cast("int"),
+        "description_word_count": tx.word_count("description"),
+        **{f"is_{c}": F.coalesce(loc.contains(c), F.lit(False)) for c in cities},
+    }
+
+
+def text_and_city_features(postings: DataFrame, cities=None) -> DataFrame:
+    """Character and word counts of title and description; city flags."""
+    return postings.select("id", *[c.alias(name) for name, c in text_and_city_columns(cities).items()])
 
 
 def tag_language(postings: DataFrame) -> DataFrame:
@@ -205,10 +208,10 @@ def impute_missing(postings: DataFrame) -> DataFrame:
     """Fill NULLs: text with ``Not Specified`` (source, contract, education) or
     ``Unknown``; numbers named for salary, count or length with 0; other
     numbers with their median (rounded down for integers), or 0 without any.
-    Dates, timestamps and booleans stay as they are; '' stays ''."""
+    Dates, timestamps, booleans and the key ``id`` stay as they are; '' stays ''."""
     fields = postings.schema.fields
     numeric = [f for f in fields if isinstance(f.dataType, T.NumericType)]
-    median_cols = [f for f in numeric if not any(m in f.name for m in _ZERO_MARKERS)]
+    median_cols = [f for f in numeric if f.name != "id" and not any(m in f.name for m in _ZERO_MARKERS)]
     out = postings
     if median_cols:
         medians = postings.agg(*[F.median(f.name).alias(f"__median_{f.name}") for f in median_cols])
@@ -224,7 +227,7 @@ def impute_missing(postings: DataFrame) -> DataFrame:
             if isinstance(f.dataType, (T.IntegralType,)):
                 med = F.floor(med)
             c = F.coalesce(c, F.coalesce(med, F.lit(0)).cast(f.dataType))
-        elif isinstance(f.dataType, T.NumericType):
+        elif isinstance(f.dataType, T.NumericType) and f.name != "id":
             c = F.coalesce(c, F.lit(0).cast(f.dataType))
         exprs.append(c.alias(f.name))
     return out.select(*exprs)

@@ -64,9 +64,8 @@ def category_distribution(postings: DataFrame, fields=None) -> DataFrame:
 def category_profile(postings: DataFrame, fields=None, k: int = 5) -> DataFrame:
     """Per field: number of distinct values and the ``k`` most frequent values."""
     counts = value_counts(postings, fields or CATEGORY_FIELDS).where(F.col("value").isNotNull())
-    counts = counts.withColumn("distinct_values", F.count(F.lit(1)).over(Window.partitionBy("field")))
     ranked = rank_within(counts, ["field"], [F.desc("count"), F.asc("value")], k)
-    return ranked.select("field", "distinct_values", F.col("rank").cast("int"), "value", "count")
+    return ranked.select("field", F.col("field_values").alias("distinct_values"), F.col("rank").cast("int"), "value", "count")
 
 
 def category_entropy(postings: DataFrame, fields=None) -> DataFrame:
@@ -85,6 +84,29 @@ def concentration_ratio(postings: DataFrame, fields=None, k: int = 3) -> DataFra
             .agg((F.sum("count") / F.first("field_non_null")).alias("top3_share")))
 
 
+def text_length_histogram(postings: DataFrame, fields=("description", "requirements"), bins: int = 20) -> DataFrame:
+    """Per field, ``bins`` equal-width bins from its least to its greatest
+    text length in characters, empty bins included.
+
+    A length on an inner bound counts in the bin above it, the greatest in the
+    last bin. Bins are found in whole numbers, so no length is misplaced by
+    rounding. Texts of one length give one bin; a field without texts gives none.
+    """
+    lengths = postings.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.length(f).cast("bigint").alias("length")) for f in fields])))
+    counts = lengths.where(F.col("length").isNotNull()).groupBy("field", "length").agg(F.count(F.lit(1)).alias("times"))
+    ranges = counts.groupBy("field").agg(F.min("length").alias("low"), (F.max("length") - F.min("length")).alias("span"))
+    filled = (counts.join(F.broadcast(ranges), "field")
+              .withColumn("bin", F.when(F.col("span") == 0, 1).otherwise(
+                  F.least(F.expr(f"(length - low) * {bins} div span") + 1, F.lit(bins))).cast("int"))
+              .groupBy("field", "bin").agg(F.sum("times").alias("count")))
+    grid = ranges.select("*", F.explode(F.sequence(F.lit(1), F.when(F.col("span") == 0, 1).otherwise(bins))).alias("bin"))
+    bound = lambda steps: (F.col("low") * bins + F.col("span") * steps) / F.lit(float(bins))
+    return (grid.join(filled, ["field", "bin"], "left")
+            .select("field", "bin", bound(F.col("bin") - 1).alias("lower"), bound(F.col("bin")).alias("upper"),
+                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+
+
 def numeric_measures(postings: DataFrame) -> DataFrame:
     """Postings with ``salary_avg`` and ``skills_count`` added."""
     with_avg = with_salary_avg(postings)
@@ -160,7 +182,7 @@ def top_categories(postings: DataFrame, limits=None) -> DataFrame:
     limits = limits or {"location": 15, "sector": 15, "fonction": 15, "company": 20}
     counts = value_counts(postings, list(limits)).where(F.col("value").isNotNull())
     limit_map = F.create_map(*[x for f, k in limits.items() for x in (F.lit(f), F.lit(k))])
-    ranked = rank_within(counts, ["field"], [F.desc("count"), F.asc("value")], None)
+    ranked = rank_within(counts, ["field"], [F.desc("count"), F.asc("value")], max(limits.values()))
     return (ranked.where(F.col("rank") <= limit_map[F.col("field")])
             .select("field", F.col("rank").cast("int"), "value", "count"))
 
@@ -288,6 +310,10 @@ def date_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return date_coverage(_active(spark, base_dir, ["date_posted", "date_scraped"]))
 
 
+def text_length_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_length_histogram(load_active(spark, base_dir, columns=["description", "requirements"]))
+
+
 def category_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_distribution(_active(spark, base_dir, CATEGORY_FIELDS))
 

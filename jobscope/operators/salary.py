@@ -47,38 +47,41 @@ def top_paying_sectors(postings: DataFrame, k: int = 10) -> DataFrame:
     return top_paying_groups(postings, "sector", k)
 
 
-def salary_box_summary(postings: DataFrame, by: str = "sector") -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per group and overall
-    (the overall row has a NULL group).
-
-    One scan tags every salary into its group and into the overall group
-    (an ``explode`` of two tags), quartiles come from one aggregation, and the
-    fences are joined back by group (one small row per group) to find whiskers
-    and outliers.
+def salary_box_summary(postings: DataFrame, by: str = "sector", overall: bool = True) -> DataFrame:
+    """Quartiles, 1.5 IQR whiskers and outlier counts per group and, with
+    ``overall``, for all salaries (a row with a NULL group).
+
+    Each distinct salary of a group is counted once; quartiles, whiskers and
+    outliers all come from those few counted rows.
     """
-    sal = stated_salaries(postings, [by])
-    tags = F.array(F.struct(F.col(by).alias("key"), F.lit(False).alias("overall")),
-                   F.struct(F.lit(None).cast("string").alias("key"), F.lit(True).alias("overall")))
-    tagged = (sal.select("salary_avg", F.inline(tags))
-              .where(F.col("overall") | F.col("key").isNotNull())
-              .withColumnRenamed("key", by))
-    q = tagged.groupBy("overall", by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("salary_avg", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select(F.col("overall").alias("q_overall"), F.col(by).alias("q_key"), "n",
-                 F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = tagged.join(q, (tagged["overall"] == q["q_overall"]) & tagged[by].eqNullSafe(q["q_key"]))
+    sal = stated_salaries(postings, [by]).groupBy(by, "salary_avg").agg(F.count(F.lit(1)).alias("times"))
+    tags = [F.struct(F.col(by).alias("key"), F.lit(False).alias("overall"))]
+    if overall:
+        tags.append(F.struct(F.lit(None).cast("string").alias("key"), F.lit(True).alias("overall")))
+    counted = (sal.select("salary_avg", "times", F.inline(F.array(*tags)))
+               .where(F.col("overall") | F.col("key").isNotNull())
+               .groupBy("overall", "key", "salary_avg").agg(F.sum("times").alias("times")))
+    q = counted.groupBy(F.col("overall").alias("q_overall"), F.col("key").alias("q_key")).agg(
+        F.sum("times").alias("n"), F.percentile("salary_avg", [0.25, 0.5, 0.75], F.col("times")).alias("q"))
+    q = q.select("q_overall", "q_key", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                 F.col("q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    joined = counted.join(q, (F.col("overall") == F.col("q_overall")) & F.col("key").eqNullSafe(F.col("q_key")))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("salary_avg")
     return (joined.groupBy("q_overall", "q_key", "n", "q1", "median", "q3", "iqr")
             .agg(F.min(F.when(v >= lo, v)).alias("lower_whisker"),
                  F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-                 F.count_if((v < lo) | (v > hi)).alias("outliers"))
+                 F.sum(F.when((v < lo) | (v > hi), F.col("times")).otherwise(0)).alias("outliers"))
             .select(F.col("q_key").alias(by), "n", "q1", "median", "q3", "iqr",
                     "lower_whisker", "upper_whisker", "outliers"))
 
 
+def salary_percentiles_by_location(postings: DataFrame) -> DataFrame:
+    """Exact salary quartiles, whiskers and outlier counts of each location."""
+    return salary_box_summary(postings, "location", overall=False)
+
+
 def salary_histogram(postings: DataFrame, bins: int = 20) -> DataFrame:
     """``bins`` equal-width bins from the minimum to the maximum salary; the
     maximum falls in the last bin; empty bins count 0. A constant salary
@@ -141,6 +144,10 @@ def salary_box_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return salary_box_summary(load_active(spark, base_dir, columns=["sector", "salary"]))
 
 
+def salary_percentiles_by_location_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return salary_percentiles_by_location(load_active(spark, base_dir, columns=["location", "salary"]))
+
+
 def salary_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return salary_histogram(load_active(spark, base_dir, columns=["salary"]))
 

@@ -16,7 +16,7 @@ from jobscope.functions import keywords as kw
 from jobscope.functions import parsing as ps
 from jobscope.functions import text as tx
 from jobscope.operators import (findings, postings as P, profile, quality, salary, skills, trends)
-from jobscope.operators.common import top_values
+from jobscope.operators.common import top_k, top_values
 from jobscope.session import new_run_dir
 from jobscope.sources.sinks import export_results
 from jobscope.sources.tables import load_active, table_path, try_read
@@ -26,19 +26,19 @@ from jobscope.operators.ingest import union_sources
 def enrich_postings(postings: DataFrame, top_n_skills: int = 20) -> DataFrame:
     """Cleaned text, date, salary, category, skill, text-size and city
     features; the top-skill flags are chosen before deduplication and the
-    medians for imputation after it."""
-    base = P.clean_text_fields(postings, keep_other_columns=True)
+    medians for imputation after it. Skills are found in the text as stored,
+    since cleaning would break names like ``ci/cd``."""
+    top = top_k(P.skill_posting_counts(postings), [F.desc("postings"), F.asc("skill")], top_n_skills).collect()
+    base = P.clean_text_fields(P.with_skills(postings), keep_other_columns=True)
     base = base.withColumns(P.date_columns("date_posted"))
     base = base.withColumns(P.salary_columns("salary"))
     cats = P.category_columns()
     if "company_type" not in postings.columns:
         cats.pop("company_size_category")
     base = base.withColumns(cats)
-    base = P.with_skills(base)
-    flags = P.top_skill_flags(postings.select("id", "description"), top_n_skills, wide=True)
-    base = base.join(flags, "id", "left")
-    sizes = P.text_and_city_features(base)
-    base = base.join(sizes, "id")
+    base = base.withColumns({"has_" + row["skill"].replace(" ", "_"): F.array_contains("skills", row["skill"])
+                             for row in top})
+    base = base.withColumns(P.text_and_city_columns())
     deduped = P.dedupe_postings(base)
     return P.impute_missing(deduped)
 
@@ -88,7 +88,7 @@ def clean_and_profile(postings: DataFrame, out_dir: str) -> DataFrame:
         "role_competitiveness": profile.role_competitiveness(raw),
         "share_lift": trends.sector_share_lift(raw),
         "alerts": quality.collection_alerts(raw),
-        "completeness": quality.column_completeness(enriched),
+        "completeness": quality.column_completeness(raw),  # before missing values were filled
     }
     return export_results(results, out_dir)
 
@@ -131,8 +131,8 @@ def batch_eda_report(postings: DataFrame, out_dir: str, projection_terms: int =
         "text_statistics": profile.text_statistics(prepared),
         "term_frequencies": profile.term_frequencies(prepared),
         "projection": pca_projection(features),
-        "completeness": quality.column_completeness(prepared),
-        "complete_records": quality.complete_records(prepared),
+        "completeness": quality.column_completeness(postings),  # before missing values were filled
+        "complete_records": quality.complete_records(postings),
         "quality_score": quality.quality_score(postings),
     }
     return export_results(results, out_dir)
