@@ -38,7 +38,7 @@ def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A seed is kept if its hash is the lowest of some window of seeds around it,
     so equal passages keep equal seeds wherever they stand.
     """
-    words = pc.ascii_split_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))  # without an empty word at either end
     coded = words.flatten().dictionary_encode()
     each = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False)) if len(coded) else np.zeros(0, np.uint64)
     hashes = each[coded.indices.to_numpy()]

@@ -62,6 +62,14 @@ def test_planted_passages(spark):
     assert [(r.start, r.end) for r in rows if r.doc_id == 31] == [(0, 200)]
 
 
+def test_white_space_around_a_text_moves_no_position(spark):
+    rng = random.Random(4)
+    shared = words(rng, 80)
+    texts = [" ".join(words(rng, 30) + shared), "\n " + " ".join(shared + words(rng, 30)) + " \n"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.doc_id, r.start, r.end, r.other_start) for r in repeated_passages(table).collect()] == [(1, 0, 80, 30)]
+
+
 def test_odd_rows(spark, odd_docs):
     assert {r.doc_id for r in repeated_passages(odd_docs).collect()} == set()
     assert repeated_passages(odd_docs.where("false")).count() == 0
