@@ -1,8 +1,10 @@
 """Passages of text that recur, with small changes, in other documents.
 
-Runs of five words, thinned out evenly, are the seeds. Every occurrence of a
-seed is matched with the one in the smallest document that holds it, never with
-all others, so a passage in very many documents costs one match for each.
+Short runs of words, thinned out evenly, are the seeds. Every occurrence of a
+seed is matched with the smallest document that holds it, and with the smallest
+ones that also hold the same seed shortly before or after it. A common phrase
+in some smaller document so takes no seed from a document that holds more of
+the passage, and a passage in very many documents costs a few matches for each.
 The matches of two documents are chained in order, and the chains are aligned
 word by word.
 """
@@ -15,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobscope.session import saved
@@ -32,11 +34,12 @@ PRIME = np.uint64(0x9E3779B97F4A7C15)
 Span = tuple[int, int, int, int, int]
 
 
-def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word position and hash of the seeds kept of each text.
+def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, word position and hash of the seeds kept of each text, and marks of what is before and after.
 
     A seed is kept if its hash is the lowest of some window of seeds around it,
-    so equal passages keep equal seeds wherever they stand.
+    so equal passages keep equal seeds wherever they stand. The marks are 15 bits
+    of the lowest hash in the windows that end before the seed and start after it.
     """
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))  # without an empty word at either end
     coded = words.flatten().dictionary_encode()
@@ -58,21 +61,46 @@ def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lowest = np.where(lowest == np.iinfo(np.uint64).max, 0, lowest)
     highest = np.lib.stride_tricks.sliding_window_view(lowest, WINDOW).max(1) if len(mixed) else line
     kept = highest[place - WINDOW + 1] == mixed if len(mixed) else np.zeros(0, bool)
-    return owner[kept], position[kept], mixed[kept].view(np.int64)
+    place = place[kept]
+    before, after = ((lowest[at] & np.uint64(0x7FFF)).astype(np.int16)
+                     for at in (np.maximum(place - SEED_WORDS - WINDOW + 1, 0), np.minimum(place + SEED_WORDS, len(lowest) - 1)))
+    return owner[kept], position[kept], mixed[kept].view(np.int64), before, after
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
-    """``seed, doc_id, at`` for the seeds of every document."""
+    """``seed, doc_id, at, before, after`` for the seeds of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                owner, position, seed = seeds_of(batch["text"])
+                owner, position, seed, before, after = seeds_of(batch["text"])
                 yield pa.RecordBatch.from_arrays([pa.array(seed), batch["doc_id"].take(pa.array(owner)),
-                                                  pa.array(position.astype(np.int32))], ["seed", "doc_id", "at"])
+                                                  pa.array(position.astype(np.int32)), pa.array(before), pa.array(after)],
+                                                 ["seed", "doc_id", "at", "before", "after"])
 
     rows = docs.where("text is not null and doc_id is not null").select("doc_id", "text")
-    return rows.mapInArrow(run, f"seed long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, at int")
+    return rows.mapInArrow(run, f"seed long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, at int, before short, after short")
+
+
+def seed_matches(seeds: DataFrame) -> DataFrame:
+    """``doc_id, at, other_id, other_at, linked``: each seed with the smaller documents it is compared with.
+
+    ``linked`` matches have a second seed in common, before or after the first.
+    All windows use the one exchange by seed, and each reads its rows in order
+    without holding a group in memory.
+    """
+    def first(*keys: str) -> Column:
+        return F.first(F.struct(F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"))).over(
+            Window.partitionBy(*keys).orderBy("doc_id", "at"))
+
+    order = Window.partitionBy("seed").orderBy("doc_id", "at")
+    shared = (seeds.withColumn("any", first("seed")).withColumn("next", F.lead("at").over(order))
+              .where("next is not null or any.other_id < doc_id").drop("next"))
+    return (shared.withColumn("left", first("seed", "before")).withColumn("right", first("seed", "after"))
+            .where("any.other_id < doc_id")
+            .selectExpr("doc_id", "at", "left", "right",
+                        "explode(array_distinct(filter(array(any, left, right), o -> o.other_id < doc_id))) as other")
+            .selectExpr("doc_id", "at", "other.other_id", "other.other_at", "other = left or other = right as linked"))
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -187,27 +215,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``other_id, other_start, other_end`` and ``same_words``; at least 0.8 of the
     words agree. A passage that many documents share is listed once for each of
     them with a document of smaller id, so removing the listed spans leaves one
-    copy. A changed passage is found where two of its seeds, one in about ten
-    runs of five words, are unchanged from the same document. Words are what ASCII white space separates. Null texts and ids take
+    copy. A changed passage is found where two of its seeds are unchanged from
+    the same document. Words are what ASCII white space separates. Null texts and ids take
     no part; rows that repeat an id are read as one document each, not compared.
     """
-    seeds = saved(document_seeds(docs), "seeds")
-    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"),
-                                        F.min_by("at", "doc_id").alias("other_at"))
-              .where("other_id < last").drop("last"))
-    # Smaller documents may hold parts of a passage and draw its seeds to them. One that holds all of
-    # it is then the largest that the seeds around lead to, so it is compared even for a single seed.
-    around = Window.partitionBy("doc_id").orderBy("at").rangeBetween(SEED_WORDS - LEAST_WORDS, LEAST_WORDS - SEED_WORDS)
-    whole = (F.col("other_id") == F.max("other_id").over(around)) & (F.count("*").over(around) > 1)
-    matches = (seeds.join(saved(shared, "shared-seeds"), "seed").where("doc_id > other_id")
-               .withColumn("whole", whole).groupBy("doc_id", "other_id")
-               .agg(F.collect_set(F.struct("at", "other_at")).alias("matches"), F.max("whole").alias("whole"))
-               .where((F.size("matches") > 1) | F.col("whole")))
+    matches = (seed_matches(document_seeds(docs)).groupBy("doc_id", "other_id")
+               .agg(F.collect_list(F.struct("at", "other_at")).alias("matches"), F.max("linked").alias("linked"))
+               .where((F.size("matches") > 1) | F.col("linked")))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([whole or any(len(c) > 1 for c in chains([(m["at"], m["other_at"]) for m in row]))
-                                         for row, whole in zip(batch["matches"].to_pylist(), batch["whole"].to_pylist())],
+            yield batch.filter(pa.array([linked or any(len(c) > 1 for c in chains([(m["at"], m["other_at"]) for m in row.as_py()]))
+                                         for row, linked in zip(batch["matches"], batch["linked"].to_pylist())],
                                         pa.bool_()))
 
     pairs = saved(matches.mapInArrow(chained, matches.schema), "chained-pairs")
@@ -231,11 +250,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                  pa.array(same, pa.int32())], names)
 
     kind = pairs.schema["doc_id"].dataType.simpleString()
-    return (pairs.alias("pair").join(texts.alias("own"), F.expr("pair.doc_id = own.doc_id"))
-            .join(texts.alias("other"), F.expr("pair.other_id = other.doc_id"))
-            .selectExpr("pair.doc_id", "other_id", "matches", "own.text", "other.text as other_text")
-            .mapInArrow(align, f"doc_id {kind}, start int, end int, other_id {kind}, "
-                               "other_start int, other_end int, same_words int"))
+    found = (pairs.alias("pair").join(texts.alias("own"), F.expr("pair.doc_id = own.doc_id"))
+             .join(texts.alias("other"), F.expr("pair.other_id = other.doc_id"))
+             .selectExpr("pair.doc_id", "other_id", "matches", "own.text", "other.text as other_text")
+             .mapInArrow(align, f"doc_id {kind}, start int, end int, other_id {kind}, "
+                                "other_start int, other_end int, same_words int"))
+    # A span that lies within another of its document says nothing new.
+    earlier = (Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "other_id", "other_start")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reached", F.max("end").over(earlier)).where("reached is null or reached < end").drop("reached")
 
 
 def passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ def test_equal_passages_keep_equal_seeds():
     rng = random.Random(1)
     shared = words(rng, SEED_WORDS + WINDOW - 1)
     texts = [" ".join(words(rng, n) + shared + words(rng, m)) for n, m in ((0, 0), (7, 90), (300, 1))]
-    owner, _, seed = seeds_of(pa.array(texts + ["", "too short"]))
+    owner, _, seed, _, _ = seeds_of(pa.array(texts + ["", "too short"]))
     found = [set(seed[owner == n].tolist()) for n in range(5)]
     assert found[0] and found[0] & found[1] & found[2] and not found[3] and not found[4]
 
@@ -70,6 +70,17 @@ def test_white_space_around_a_text_moves_no_position(spark):
     assert [(r.doc_id, r.start, r.end, r.other_start) for r in repeated_passages(table).collect()] == [(1, 0, 80, 30)]
 
 
+def test_common_phrases_in_smaller_documents_hide_no_passage(spark):
+    rng = random.Random(5)
+    shared = words(rng, 60)
+    phrases = [words(rng, 20) + shared[at:at + 8] + words(rng, 20) for at in range(0, 56, 3)]
+    rng.shuffle(phrases)
+    docs = phrases + [words(rng, 40) + shared + words(rng, 40), words(rng, 10) + shared]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    rows = repeated_passages(table).collect()
+    assert [(r.doc_id, r.other_id, r.start, r.end) for r in rows] == [(len(docs) - 1, len(docs) - 2, 10, 70)]
+
+
 def test_odd_rows(spark, odd_docs):
     assert {r.doc_id for r in repeated_passages(odd_docs).collect()} == set()
     assert repeated_passages(odd_docs.where("false")).count() == 0
