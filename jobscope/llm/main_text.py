@@ -34,7 +34,7 @@ ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "option", "button"}
-RAW = {"script", "style", "textarea", "title"}
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title")}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li",
           "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -68,11 +68,10 @@ class Node:
 def parse(page: str) -> list[Node]:
     """The elements of a page in page order, the root first. Any text gives some tree."""
     root = Node("html", "", None, 0)
-    nodes, here, raw = [root], root, ""
-    for m in TOKEN.finditer(page):
+    nodes, here = [root], root
+    tokens = TOKEN.finditer(page)
+    while m := next(tokens, None):
         slash, tag, attributes = m.groups()
-        if raw and not (slash and tag.lower() == raw):
-            continue
         if tag is None:
             piece = m.group()
             if piece[0] != "<" or piece == "<":
@@ -80,7 +79,6 @@ def parse(page: str) -> list[Node]:
             continue
         tag = tag.lower()
         if slash:
-            raw = ""
             at = here
             while at is not root and at.tag != tag and not (tag not in BLOCKS and at.tag in BLOCKS):
                 at = at.parent
@@ -102,8 +100,9 @@ def parse(page: str) -> list[Node]:
         node = Node(tag, about, here, here.depth + 1, number=len(nodes))
         here.parts.append(node)
         nodes.append(node)
-        if tag in RAW:
-            raw = tag
+        if tag in RAW:  # what it holds is no markup, up to its closing tag
+            end = RAW[tag].search(page, m.end())
+            tokens = TOKEN.finditer(page, end.start() if end else len(page))
         if not attributes.endswith("/"):
             here = node
     return nodes

@@ -41,6 +41,14 @@ def test_held_out_pages(spark):
     assert found[200] == found[201] == "" and found[204] == "A & B c"
 
 
+def test_scripts_end_at_their_closing_tag_only():
+    for script in ("for(i=0;i<n;i++){f()}", "a='<!--'", "if(a<b)c='\"'", "d='</p>'"):
+        for tag in ("script", "style", "textarea", "title"):
+            nodes = parse(f"<div><{tag}>{script}</{tag.upper()} ><p>one</p></div><p>two</p>")
+            assert [n.tag for n in nodes] == ["html", "div", tag, "p", "p"]
+            assert blocks_of(nodes, np.ones(len(nodes), bool)) == "one\n\ntwo"
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((2000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.3)).astype(float)
