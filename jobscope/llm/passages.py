@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from jobscope.session import saved
 from jobscope.sources.tables import read_table
 
-SEED_WORDS = 5
+SEED_WORDS = 4       # if four of five words are unchanged, so many in a row are somewhere
 WINDOW = 20          # of so many seeds in a row at least one is kept
+SHARE = 4            # besides, one seed in so many is kept whatever is around it
 LEAST_WORDS = 50     # length of a passage
 LEAST_MATCH = 0.8    # share of a passage's words that are the same in both documents
 GAP_COST = 0.1       # for each word between two chained seeds, in either document
@@ -38,7 +39,8 @@ def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     """Text number, word position and hash of the seeds kept of each text, and marks of what is before and after.
 
     A seed is kept if its hash is the lowest of some window of seeds around it,
-    so equal passages keep equal seeds wherever they stand. The marks are 15 bits
+    so equal passages keep equal seeds wherever they stand, or if its hash alone
+    says so, which changed words nearby do not affect. The marks are 15 bits
     of the lowest hash in the windows that end before the seed and start after it.
     """
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))  # without an empty word at either end
@@ -60,7 +62,7 @@ def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     lowest = np.lib.stride_tricks.sliding_window_view(line, WINDOW).min(1) if len(mixed) else line
     lowest = np.where(lowest == np.iinfo(np.uint64).max, 0, lowest)
     highest = np.lib.stride_tricks.sliding_window_view(lowest, WINDOW).max(1) if len(mixed) else line
-    kept = highest[place - WINDOW + 1] == mixed if len(mixed) else np.zeros(0, bool)
+    kept = (highest[place - WINDOW + 1] == mixed) | (mixed % SHARE == 0) if len(mixed) else np.zeros(0, bool)
     place = place[kept]
     before, after = ((lowest[at] & np.uint64(0x7FFF)).astype(np.int16)
                      for at in (np.maximum(place - SEED_WORDS - WINDOW + 1, 0), np.minimum(place + SEED_WORDS, len(lowest) - 1)))
@@ -151,7 +153,8 @@ def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
     """Align onwards from two equal words, forwards or backwards: the last equal words and how many agree.
 
     Where words differ, up to ``RESYNC`` words are skipped on either side to the
-    nearest place from which as many agree again.
+    nearest place from which as many agree again. Failing that, words are taken
+    one for one as long as more of them agree than differ.
     """
     same = 0
     skips = sorted(((p, q) for p in range(RESYNC + 1) for q in range(RESYNC + 1) if p or q), key=lambda s: (max(s), sum(s)))
@@ -162,6 +165,17 @@ def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
         return (min(x, y, last, other) >= 0 and max(x, last) < len(a) and max(y, other) < len(b)
                 and all(a[x + step * k] == b[y + step * k] for k in range(RESYNC)))
 
+    def one_for_one(x: int, y: int) -> tuple[int, int]:
+        equal = 0
+        for n in range(1, 4 * RESYNC):
+            p, q = x + step * n, y + step * n
+            if not (0 <= p < len(a) and 0 <= q < len(b)):
+                break
+            equal += a[p] == b[q]
+            if 2 * equal > n + 1:
+                return n, equal
+        return 0, 0
+
     last = (i - step, j - step)
     while 0 <= i < len(a) and 0 <= j < len(b):
         if a[i] == b[j]:
@@ -170,7 +184,13 @@ def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
             continue
         skip = next(((p, q) for p, q in skips if agree(i + step * p, j + step * q)), None)
         if skip is None:
-            break
+            onward, equal = one_for_one(i, j)
+            if not onward:
+                break
+            last, same = (i + step * onward, j + step * onward), same + equal
+            i, j = last[0] + step, last[1] + step
+            continue
+        same += sum(a[i + step * k] == b[j + step * k] for k in range(min(skip)))
         i, j = i + step * skip[0], j + step * skip[1]
     return *last, same
 
@@ -192,18 +212,32 @@ def passages(a: list[str], b: list[str], matches: list[tuple[int, int]]) -> list
                 continue
             end, other_end, right = follow(a, b, x, y, 1)
             start, other_start, left = follow(a, b, x - 1, y - 1, -1)
-            part = (start, end + 1, other_start, other_end + 1, right + left)
-            if own:
-                last = own[-1]
-                joined = (last[0], part[1], last[2], part[3], last[4] + part[4])
-                if last[1] <= part[0] and last[3] <= part[2] and alike(joined):
-                    own[-1] = joined
-                    continue
-            own.append(part)
-        parts += own
+            own.append((start, end + 1, other_start, other_end + 1, right + left))
+        parts += joined(a, b, own)
     return [p for p in parts if alike(p) and min(p[1] - p[0], p[3] - p[2]) >= LEAST_WORDS]
 
 
+def joined(a: list[str], b: list[str], parts: list[Span]) -> list[Span]:
+    """Join each part with the furthest one after it such that enough words agree over all of them."""
+    found, at = [], 0
+    while at < len(parts):
+        best, upto = parts[at], at
+        span = best
+        for n in range(at + 1, len(parts)):
+            part = parts[n]
+            if span[1] > part[0] or span[3] > part[2]:
+                break
+            between = sum(x == y for x, y in zip(a[span[1]:part[0]], b[span[3]:part[2]]))
+            span = (span[0], part[1], span[2], part[3], span[4] + between + part[4])
+            if alike(span):
+                best, upto = span, n
+            elif span[4] < LEAST_MATCH / 2 * (span[1] - span[0]):
+                break
+        found.append(best)
+        at = upto + 1
+    return found
+
+
 def alike(span: Span) -> bool:
     return span[4] >= LEAST_MATCH * max(span[1] - span[0], span[3] - span[2])
 

@@ -81,6 +81,22 @@ def test_common_phrases_in_smaller_documents_hide_no_passage(spark):
     assert [(r.doc_id, r.other_id, r.start, r.end) for r in rows] == [(len(docs) - 1, len(docs) - 2, 10, 70)]
 
 
+def test_changed_passages_of_50_to_70_words(spark):
+    rng = random.Random(6)
+    docs = []
+    for n in range(400):
+        shared = words(rng, 54 + n % 17)
+        changed = list(shared)
+        for at in rng.sample(range(2, len(shared) - 2), int(len(shared) * (0.1, 0.15, 0.19)[n % 3])):
+            changed[at] = words(rng, 1)[0]
+        docs += [words(rng, 50) + shared + words(rng, 50), words(rng, 20) + changed + words(rng, 90)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in repeated_passages(table).collect()}
+    assert found <= {(n + 1, n) for n in range(0, 800, 2)}
+    for kind, least in enumerate((0.99, 0.97, 0.9)):
+        assert sum((2 * n + 1, 2 * n) in found for n in range(kind, 400, 3)) >= least * len(range(kind, 400, 3)), kind
+
+
 def test_odd_rows(spark, odd_docs):
     assert {r.doc_id for r in repeated_passages(odd_docs).collect()} == set()
     assert repeated_passages(odd_docs.where("false")).count() == 0
