@@ -38,6 +38,7 @@ RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li",
           "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+INLINE = {"a", "abbr", "b", "cite", "code", "em", "font", "i", "mark", "q", "s", "small", "strong", "sub", "sup", "u"}
 CLOSES_ITSELF = {"p", "li", "dd", "dt", "tr", "td", "th", "option"}
 # Parts of element names and attributes that tell what an element is for.
 CONTENT_WORDS = re.compile(r"article|content|main|post|entry|story|body|text")
@@ -66,15 +67,28 @@ class Node:
 
 
 def parse(page: str) -> list[Node]:
-    """The elements of a page in page order, the root first. Any text gives some tree."""
+    """The elements of a page in page order, the root first. Any text gives some tree.
+
+    Text that stands directly in the body, with the inline elements in it, gets
+    a paragraph of its own, so that it is graded like any other.
+    """
     root = Node("html", "", None, 0)
     nodes, here = [root], root
+
+    def paragraph() -> Node:
+        node = Node("p", "body", root, 1, number=len(nodes))  # the body is what names its purpose
+        root.parts.append(node)
+        nodes.append(node)
+        return node
+
     tokens = TOKEN.finditer(page)
     while m := next(tokens, None):
         slash, tag, attributes = m.groups()
         if tag is None:
             piece = m.group()
             if piece[0] != "<" or piece == "<":
+                if here is root and not piece.isspace():
+                    here = paragraph()
                 here.parts.append(html.unescape(piece))
             continue
         tag = tag.lower()
@@ -96,6 +110,8 @@ def parse(page: str) -> list[Node]:
                 at = at.parent
             if at.tag == "p" or at.tag == tag and tag in CLOSES_ITSELF:
                 here = at.parent
+        if here is root and tag in INLINE:
+            here = paragraph()
         about = " ".join(x for a in ATTRIBUTE.findall(attributes) for x in a if x).lower() if attributes else ""
         node = Node(tag, about, here, here.depth + 1, number=len(nodes))
         here.parts.append(node)
@@ -214,6 +230,7 @@ def chosen(nodes: list[Node], scores: np.ndarray) -> np.ndarray:
     paragraphs, say little about themselves, so they follow their parent unless
     their own grade is clearly against it. A rejected element keeps its
     whole subtree out; one that is undecided leaves the choice to its children.
+    A paragraph directly in the body that holds all text of the page is its main text.
     """
     state = np.zeros(len(nodes), np.int8)  # 1 main text, -1 rejected, 0 undecided
     for node in nodes[1:]:
@@ -223,7 +240,8 @@ def chosen(nodes: list[Node], scores: np.ndarray) -> np.ndarray:
         elif above > 0:
             state[node.number] = -1 if score < -2 and node.tag in BLOCKS else 1
         else:
-            state[node.number] = 1 if score > 0 else -1 if score < -2 and node.tag in BLOCKS and node.inside < 1 else 0
+            alone = node.tag == "p" and node.depth == 1 and node.linked < node.chars == nodes[0].chars
+            state[node.number] = 1 if score > 0 or alone else -1 if score < -2 and node.tag in BLOCKS and node.inside < 1 else 0
     return state > 0
 
 

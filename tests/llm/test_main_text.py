@@ -32,13 +32,16 @@ def test_held_out_pages(spark):
     test = [made_up_page(rng, i % 2 == 0) for i in range(100)]
     schema = "page_id long, url string, html string"
     model = learn_pages(spark.createDataFrame([(i, "u", p) for i, (p, _) in enumerate(train)], schema))
+    bare = sentence(rng, 40)
     odd = [(200, None, None), (201, "u", ""), (202, "u", "only text"), (203, "u", "<div>" * 5000 + "deep"),
-           (203, "u", "<"), (204, "u", "<article><p>A &amp; B&nbsp;<br>c</article>")]
+           (203, "u", "<"), (204, "u", "<article><p>A &amp; B&nbsp;<br>c</article>"),
+           (205, "u", f"<html><body><nav><a href='/'>Home</a></nav><b>{bare[:9]}</b>{bare[9:]}<br><br>{bare}</body></html>")]
     rows = extract_main_text(spark.createDataFrame([(i, "u", p) for i, (p, _) in enumerate(test)] + odd, schema), model).collect()
-    assert len(rows) == 106 and all(r.n_chars == len(r.text) for r in rows)
+    assert len(rows) == 107 and all(r.n_chars == len(r.text) for r in rows)
     found = {r.page_id: r.text for r in rows}
     assert sum(found[i] == text for i, (_, text) in enumerate(test)) >= 95
     assert found[200] == found[201] == "" and found[204] == "A & B c"
+    assert found[202] == "only text" and found[205] == f"{bare} {bare}"
 
 
 def test_scripts_end_at_their_closing_tag_only():
