@@ -73,7 +73,7 @@ def test_white_space_around_a_text_moves_no_position(spark):
 def test_common_phrases_in_smaller_documents_hide_no_passage(spark):
     rng = random.Random(5)
     shared = words(rng, 60)
-    phrases = [words(rng, 20) + shared[at:at + 8] + words(rng, 20) for at in range(0, 56, 3)]
+    phrases = [words(rng, 20) + shared[at:at + 8] + words(rng, 20) for at in range(0, 56, 3) for _ in range(12)]
     rng.shuffle(phrases)
     docs = phrases + [words(rng, 40) + shared + words(rng, 40), words(rng, 10) + shared]
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
