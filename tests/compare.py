@@ -1,9 +1,12 @@
-"""Order-insensitive comparison of result rows with float tolerance."""
+"""Where the test tables are, and order-insensitive comparison of result rows with float tolerance."""
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
 
 def _norm(v):
     if isinstance(v, Decimal):

@@ -9,8 +9,6 @@ if REPO not in sys.path:
 # Python workers started by Spark must import the package too.
 os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,9 +20,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return os.path.join(DATA_DIR, "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf0001():
-    return os.path.join(DATA_DIR, "sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-from conftest import DATA_DIR
+from compare import DATA_DIR
 from jobscope.operators.reference_sql import reference_sql
 from jobscope.operators.salary import approx_salary_percentiles_job
 

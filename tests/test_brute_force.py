@@ -5,7 +5,7 @@ import os
 import re
 import unicodedata
 
-from conftest import DATA_DIR
+from compare import DATA_DIR
 from jobscope.operators.ingest import fingerprint_postings_job
 from jobscope.operators.postings import clean_text_fields_job, text_variants_job
 

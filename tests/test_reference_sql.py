@@ -37,7 +37,7 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, folder, name):
-    from conftest import DATA_DIR
+    from compare import DATA_DIR
     path = os.path.join(DATA_DIR, folder)
     result = job_function(name)(spark, path)
     duck = duck_over(path)
