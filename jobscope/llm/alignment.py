@@ -17,6 +17,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,9 @@ from jobscope.sources.tables import read_table
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20                        # text that is handled together, at least one document
-CUT = re.compile(r"(?<=\S) (?=\S)")
+CUT = re.compile(r"(?<=\S)(?= \S)")        # where a single space stands between two words
+PARTS_TOGETHER = 50_000                      # parts that are aligned at once
+FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 SPACE = "▁"                             # how pieces write a space
 
 
@@ -58,20 +61,27 @@ class TokenizerPair:
             self.a_bytes[number] = bytes(map(byte_of.get, token)) if all(c in byte_of for c in token) else token.encode()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
+        self.a_widths, self.b_widths = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
 
     def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Ids of each part on both sides, and whether both stand for the part's own bytes. Parts start with a space."""
         a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
         b = self.b.encode([p[1:] for p in parts], num_threads=1)  # this one adds the space
-        exact = np.array([b"".join(map(self.a_bytes.__getitem__, x)) == p.encode() == b"".join(map(self.b_bytes.__getitem__, y))
-                          for p, x, y in zip(parts, a, b)], bool)
-        return a, b, exact
+        if all(self.given_back(parts, ids, given) for ids, given in ((a, self.a_bytes), (b, self.b_bytes))):
+            return a, b, np.ones(len(parts), bool)
+        return a, b, np.array([self.given_back([p], [x], self.a_bytes) and self.given_back([p], [y], self.b_bytes)
+                               for p, x, y in zip(parts, a, b)], bool)
+
+    @staticmethod
+    def given_back(parts: list[str], ids: list[list[int]], given: list[bytes]) -> bool:
+        """Whether the tokens stand for the bytes of the parts, each for its own."""
+        return [b"".join(map(given.__getitem__, i)) for i in ids] == list(map(str.encode, parts))
 
 
 def tokens(ids: list[list[int]], widths: np.ndarray) -> pd.DataFrame:
     """One row for each token: its part, id, and place in the bytes of all parts in a row."""
-    frame = pd.DataFrame({"part": np.repeat(np.arange(len(ids)), [len(i) for i in ids]),
-                          "id": np.fromiter((t for i in ids for t in i), np.int64)})
+    frame = pd.DataFrame({"part": np.repeat(np.arange(len(ids)), list(map(len, ids))),
+                          "id": np.fromiter(chain.from_iterable(ids), np.int64)})
     frame["end"] = np.cumsum(widths[frame["id"]])
     frame["start"] = frame["end"] - widths[frame["id"]]
     frame["token"] = np.arange(len(frame))
@@ -91,7 +101,7 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 
 def grouped(a: pd.DataFrame, b: pd.DataFrame, parts: int) -> tuple[np.ndarray, list[str]]:
     """For each part, the number of groups that common token ends cut it into, and the groups written out."""
-    ends = np.intersect1d(a["end"], b["end"])
+    ends = np.intersect1d(a["end"], b["end"], assume_unique=True)
     both = pd.concat([a.assign(side=0), b.assign(side=1)], ignore_index=True)
     both["group"] = np.searchsorted(ends, both["end"])
     both = both.iloc[np.lexsort((both["token"], both["side"], both["group"]))]
@@ -118,34 +128,37 @@ class Aligned:
         known: dict[str, int] = {}
         cut = []
         for text in texts:
-            first, *rest = CUT.split(" " + text)
-            cut.append([known.setdefault(p, len(known)) for p in [first, *[" " + r for r in rest]]] if text else [])
-        a_ids, b_ids, exact = pair.encode(list(known))
-        parts = [own if exact[own].all() else [] for own in cut]  # no tokens unless all bytes agree
+            cut.append([known.setdefault(p, len(known)) for p in CUT.split(" " + text)] if text else [])
+        names = list(known)
+        exact, written, links, figures = [], [], [], []
+        for at in range(0, len(names), PARTS_TOGETHER):
+            some = names[at:at + PARTS_TOGETHER]
+            a_ids, b_ids, ok = pair.encode(some)
+            a = tokens([i if good else [] for i, good in zip(a_ids, ok)], pair.a_widths)
+            b = tokens([i if good else [] for i, good in zip(b_ids, ok)], pair.b_widths)
+            found = overlaps(a, b).sort_values("part", kind="stable")
+            groups, lines = grouped(a, b, len(some))
+            links.append(a["id"].to_numpy()[found["a"]] << 32 | b["id"].to_numpy()[found["b"]])
+            figures.append([*(np.bincount(side["part"], minlength=len(some)) for side in (a, b)), groups,
+                            np.bincount(found["part"], minlength=len(some))])
+            exact.append(ok)
+            written += lines
+        good = np.concatenate(exact) if exact else np.zeros(0, bool)
+        parts = [own if good[own].all() else [] for own in cut]  # no tokens unless all bytes agree
         self.parts, self.sizes = np.array([p for own in parts for p in own], np.int64), np.array([len(own) for own in parts], np.int64)
-        a = tokens([i if ok else [] for i, ok in zip(a_ids, exact)], np.array([len(t) for t in pair.a_bytes]))
-        b = tokens([i if ok else [] for i, ok in zip(b_ids, exact)], np.array([len(t) for t in pair.b_bytes]))
-        links = overlaps(a, b).sort_values("part", kind="stable")
-        self.links = a["id"].to_numpy()[links["a"]] << 32 | b["id"].to_numpy()[links["b"]]
-        self.link_sizes = np.bincount(links["part"], minlength=len(known))
-        groups, written = grouped(a, b, len(known))
-        figures = {"n_a": np.bincount(a["part"], minlength=len(known)), "n_b": np.bincount(b["part"], minlength=len(known)),
-                   "n_groups": groups, "n_links": self.link_sizes}
-        self.columns = {name: pa.array(sums(each[self.parts], self.sizes)) for name, each in figures.items()}
-        lines = ["".join([written[p] for p in own])[:-1] for own in parts]
+        each = np.concatenate(figures, axis=1) if figures else np.zeros((len(FIGURES), 0), np.int64)
+        self.columns = {name: pa.array(sums(values[self.parts], self.sizes)) for name, values in zip(FIGURES, each)}
+        lines = ("".join([written[p] for p in own])[:-1] for own in parts)
         self.columns["groups_sha256"] = pa.array([hashlib.sha256(x.encode()).hexdigest() if x else "" for x in lines], pa.string())
+        # the distinct pairs of ids, how many links of the texts hold each, and the pairs that each part links
+        self.link_sizes = each[-1]
+        self.pairs, self.links = np.unique(np.concatenate(links) if links else np.zeros(0, np.int64), return_inverse=True)
+        times = np.repeat(np.bincount(self.parts, minlength=len(names)), self.link_sizes)
+        self.times = np.bincount(self.links, times, len(self.pairs)).astype(np.int64)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of ids, and how many links of the texts hold each."""
-        times = np.repeat(np.bincount(self.parts, minlength=len(self.link_sizes)), self.link_sizes)
-        pairs, at = np.unique(self.links, return_inverse=True)
-        n = np.bincount(at, times, len(pairs)).astype(np.int64)
-        return pairs[n > 0], n[n > 0]
 
-
-FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCK_ROWS = ("block long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-              "parts array<int>, links array<long>, link_sizes array<int>, pair long, n long")
+              "parts array<int>, links array<int>, link_sizes array<int>, number int, pair long, n long")
 
 _pairs: dict[tuple[str, str], TokenizerPair] = {}
 
@@ -161,17 +174,17 @@ def blocks(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             kinds = {"doc_id": batch["doc_id"].type, **dict.fromkeys(FIGURES, pa.int64()), "groups_sha256": pa.string(),
-                     "parts": pa.list_(pa.int32()), "links": pa.list_(pa.int64()), "link_sizes": pa.list_(pa.int32()),
-                     "pair": pa.int64(), "n": pa.int64()}
+                     "parts": pa.list_(pa.int32()), "links": pa.list_(pa.int32()), "link_sizes": pa.list_(pa.int32()),
+                     "number": pa.int32(), "pair": pa.int64(), "n": pa.int64()}
             at = 0
             for texts in slices_by_bytes(batch["text"], BLOCK_BYTES):
                 found = Aligned(texts.to_pylist(), pair)
                 parts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.sizes)), pa.int32()), pa.array(found.parts, pa.int32()))
-                pairs, n = found.pairs()
                 for rows in ({"doc_id": batch["doc_id"].slice(at, len(texts)), **found.columns, "parts": parts},
-                             {"links": pa.array([found.links], pa.list_(pa.int64())),
+                             {"links": pa.array([found.links], pa.list_(pa.int32())),
                               "link_sizes": pa.array([found.link_sizes], pa.list_(pa.int32()))},
-                             {"pair": pa.array(pairs), "n": pa.array(n)}):
+                             {"number": pa.array(np.arange(len(found.pairs)), pa.int32()), "pair": pa.array(found.pairs),
+                              "n": pa.array(found.times)}):
                     size = len(next(iter(rows.values())))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(size, block)), *[
                         rows.get(name, pa.nulls(size, kind)) for name, kind in kinds.items()]], ["block", *kinds])
@@ -195,7 +208,7 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
     other columns are ignored. Both files must be readable on every worker.
     """
     rows = saved(blocks(docs, byte_path, piece_path), "aligned-blocks")
-    named = rows.where("pair is not null").select("block", "pair")
+    named = rows.where("pair is not null").select("block", "number", "pair")
     counts = saved(rows.where("pair is not null").groupBy("pair").agg(F.sum("n").alias("count")), "pair-counts")
     b_id = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b_id")
     most = counts.groupBy(b_id).agg(F.max("count").alias("most"))
@@ -206,15 +219,17 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
         texts = texts.filter(pc.is_valid(texts["parts"])).combine_chunks()
         links, link_sizes = (whole[c].combine_chunks().flatten() for c in ("links", "link_sizes"))
         parts = texts["parts"].combine_chunks()
-        at = pc.index_in(links, pairs["pair"])  # none for parts that only texts without tokens hold
+        place = pairs["number"].to_numpy()
         columns = {name: texts[name] for name in ["doc_id", *FIGURES, "groups_sha256"]}
-        for name, values in (("n_best", pc.cast(pairs["best"], pa.int64())), ("count_sum", pairs["count"])):
-            each = sums(pc.fill_null(values.take(at), 0).to_numpy(), link_sizes.to_numpy().astype(np.int64))
+        for name, source in (("n_best", "best"), ("count_sum", "count")):
+            values = np.zeros(len(place), np.int64)
+            values[place] = pairs[source].to_numpy()
+            each = sums(values[links.to_numpy()], link_sizes.to_numpy().astype(np.int64))
             columns[name] = pa.array(sums(each[parts.flatten().to_numpy()], pc.list_value_length(parts).to_numpy().astype(np.int64)))
         return pa.table(columns)
 
     doc_type = rows.schema["doc_id"].dataType.simpleString()
-    texts = rows.where("pair is null").drop("pair", "n").withColumn("within", F.col("block") + 0).drop("block")
+    texts = rows.where("pair is null").drop("number", "pair", "n").withColumn("within", F.col("block") + 0).drop("block")
     return (texts.groupBy("within").cogroup(named.join(judged, "pair").groupBy("block")).applyInArrow(
         add_up, f"doc_id {doc_type}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
         .select("doc_id", *FIGURES, "n_best", "count_sum", "groups_sha256"))
