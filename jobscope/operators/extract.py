@@ -107,31 +107,33 @@ def extract_detail_pages(pages: DataFrame, layouts: dict[str, dict] | None = Non
     return _pages(pages, "detail").mapInPandas(parse, DETAIL_SCHEMA)
 
 
-def latest_details(details: DataFrame) -> DataFrame:
-    """One detail row per url: the latest fetch that has content.
+def latest_details(details: DataFrame, by_run: bool = False) -> DataFrame:
+    """One detail row per url (and run, if asked for): the latest fetch that has content.
 
     ``max_by`` per url aggregates partially, so a url fetched many times is
     reduced on each task before the shuffle.
     """
     good = details.where(F.col("has_content"))
-    cols = [c for c in details.columns if c not in ("page_url",)]
-    return (good.groupBy(F.col("page_url").alias("url"))
+    keys = [F.col("page_url").alias("url"), *([F.col("run_id")] if by_run else [])]
+    cols = [c for c in details.columns if c != "page_url" and not (by_run and c == "run_id")]
+    return (good.groupBy(*keys)
             .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("d"))
-            .select("url", "d.*"))
+            .select("url", *(["run_id"] if by_run else []), "d.*"))
 
 
-def attach_details(listings: DataFrame, details: DataFrame) -> DataFrame:
-    """Listings with the fields of their detail page (left join on url).
+def attach_details(listings: DataFrame, details: DataFrame, by_run: bool = False) -> DataFrame:
+    """Listings with the fields of their detail page (left join on url, and on the run with ``by_run``).
 
     A listing without a valid url or without a readable detail page keeps
     its own fields. For the classified site, missions, required profile,
     conditions, phone and city come from labelled sections of the raw
     description, and the profile section becomes ``requirements``.
     """
-    one = latest_details(details).select(
-        "url", *[F.col(f).alias(f"d_{f}") for f in DETAIL_FIELDS], F.col("view_count").alias("d_view_count"))
+    keys = ["url", "run_id"] if by_run else ["url"]
+    one = latest_details(details, by_run).select(
+        *keys, *[F.col(f).alias(f"d_{f}") for f in DETAIL_FIELDS], F.col("view_count").alias("d_view_count"))
     valid = listings.withColumn("url_ok", url_valid("url"))
-    joined = valid.join(one, "url", "left")
+    joined = valid.join(one, keys, "left")
     ok = F.col("url_ok") & F.col("d_description").isNotNull()
     sections = description_sections(F.when(ok, F.col("d_description")))
     merged = {}
@@ -195,11 +197,13 @@ def page_frontier(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
 
 
 def collected_records(pages: DataFrame) -> DataFrame:
-    """Raw records of fetched pages: listings with details attached, numbered
-    within each run, in the layout of stored scraped records."""
+    """Raw records of fetched pages: listings with the details that their own run
+    fetched, numbered within each run, in the layout of stored scraped records.
+
+    No run depends on a later one, so runs give the same records together or one by one."""
     listings = extract_listings(pages)
     details = extract_detail_pages(pages)
-    attached = number_records(attach_details(listings, details))
+    attached = number_records(attach_details(listings, details, by_run=True))
     return attached.select(
         "run_id", "source", "fetched_at", "position", "post_id", "ad_id", "title", "url", "company",
         "location", "sector", "fonction", "experience", "education_level", "contract_type", "company_type",

@@ -4,11 +4,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators.ingest import write_upsert
 from jobscope.schemas import JOBS, SCRAPED_RECORDS
-from jobscope.streaming.ingest import published, run_ingest_stream
+from jobscope.plans.collect import collect_postings
+from jobscope.streaming.ingest import finished_table, published, start_ingest_stream, start_page_stream
 
 T0 = dt.datetime(2026, 6, 1, 10, 0)
 
@@ -67,16 +69,40 @@ def test_upsert_counts_conflicts_and_replay(spark):
     assert sorted(again["table"].select(cols).collect()) == sorted(out["table"].select(cols).collect())
 
 
-def test_stream_equals_batch(spark, sf0001):
+FIXED = [c for c in JOBS.fieldNames() if c not in ("updated_at", "date_scraped", "created_at")]
+
+
+def in_parts(frame, folder, parts):
+    """Write a table as separate files, by the numbers in ``parts``."""
+    for n, condition in enumerate(parts):
+        frame.where(condition).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("name,start", [("scraped_records", start_ingest_stream), ("web_pages", start_page_stream)])
+@pytest.mark.parametrize("parts", [
+    ["run_id % 2 = 1", "run_id % 2 = 0"],                   # late runs
+    ["hash(*) % 3 = 0", "hash(*) % 3 in (1, -1)", "hash(*) % 3 in (2, -2)"]])  # every file holds a part of every run
+def test_stream_equals_batch_however_runs_arrive(spark, sf0001, tmp_path, name, start, parts):
+    jobs_path, rows = os.path.join(sf0001, "jobs.parquet"), spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+    jobs, arrivals, state = spark.read.parquet(jobs_path), str(tmp_path / "arrivals"), str(tmp_path / "state")
+    # the stream stops and starts again after each file, and once more without a new one
+    for n in range(len(parts) + 1):
+        in_parts(rows, arrivals, parts[n:n + 1])
+        table = finished_table(spark, start(spark, arrivals, jobs_path, state), jobs_path, state)
+    apply = write_upsert if name == "scraped_records" else collect_postings
+    batch = apply(jobs, rows, str(tmp_path / "batch"))
+    assert sorted(map(str, table.select(FIXED).collect())) == sorted(map(str, batch["table"].select(FIXED).collect()))
+    assert batch["table"].count() > jobs.count()
+    log = sorted(published(spark, state, "run_log").collect())
+    assert [r.run_id for r in log] == sorted(r.run_id for r in rows.select("run_id").distinct().collect())
+    assert [r for r in log if r.jobs_scraped + r.jobs_rejected] == sorted(batch["run_log"].collect())
+    assert published(spark, state, "rejects").count() == batch["rejects"].count()
+
+
+def test_failed_run_changes_nothing(spark, sf0001, tmp_path):
     jobs_path = os.path.join(sf0001, "jobs.parquet")
-    state = tempfile.mkdtemp(dir="/tmp")
-    streamed = run_ingest_stream(spark, sf0001, jobs_path, state, file_glob="scraped_records.parquet")
-    batch = write_upsert(spark.read.parquet(jobs_path), spark.read.parquet(os.path.join(sf0001, "scraped_records.parquet")),
-                         tempfile.mkdtemp(dir="/tmp"))["table"]
-    cols = [c for c in JOBS.fieldNames() if c not in ("updated_at", "date_scraped", "created_at")]
-    assert sorted(streamed.select(cols).collect()) == sorted(batch.select(cols).collect())
-    # restarting the stream over the same files applies nothing twice
-    again = run_ingest_stream(spark, sf0001, jobs_path, state, file_glob="scraped_records.parquet")
-    assert again.count() == streamed.count()
-    assert published(spark, state, "run_log").count() == spark.read.parquet(
-        os.path.join(sf0001, "scraped_records.parquet")).select("run_id").distinct().count()
+    pages = spark.read.parquet(os.path.join(sf0001, "web_pages.parquet")).withColumn("html", F.lit(None).cast("string"))
+    in_parts(pages, str(tmp_path / "arrivals"), ["run_id is not null"])
+    table = finished_table(spark, start_page_stream(spark, str(tmp_path / "arrivals"), jobs_path, str(tmp_path / "state")),
+                           jobs_path, str(tmp_path / "state"))
+    assert sorted(map(str, table.collect())) == sorted(map(str, spark.read.parquet(jobs_path).collect()))
