@@ -11,11 +11,12 @@ DataFrame work.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.functions.parsing import url_valid
+from jobscope.functions.text import strip_ws
 from jobscope.operators.records import description_sections
 from jobscope.sources.html import absolute, parse_html, site_root
 from jobscope.sources.layouts import (DETAIL_LAYOUTS, LISTING_LAYOUTS, extract_fields, extract_items,
@@ -212,8 +213,41 @@ def collected_records(pages: DataFrame) -> DataFrame:
         "work_conditions", "city", "fetch_id", "page_url")
 
 
+def fetch_failed(html: str = "html") -> Column:
+    """Whether a fetch brought no content: nothing at all, or a page whose first heading is a server error."""
+    visible = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "")
+    heading = F.regexp_replace(F.regexp_extract(visible, r"(?is)<h1\b[^>]*>(.*?)(?:</h1|\z)", 1), "<[^>]*>", "")
+    return F.coalesce(strip_ws(F.col(html)) == "", F.lit(True)) | strip_ws(heading).rlike(r"\A5[0-9]{2}(?![0-9])")
+
+
+def pages_to_fetch(pages: DataFrame, classified_pages: int = 100) -> DataFrame:
+    """The crawl's open work list: pages it knows of but has no content for.
+
+    Known are the listing pages that the board's page selectors announce, the first
+    ``classified_pages`` of each classified listing, and the detail pages of all postings found. Returns
+    ``url, source, kind, attempts`` for those never fetched with success; ``attempts`` counts failed fetches.
+    """
+    board = page_frontier(pages).select(F.col("page_url").alias("url"), F.lit("board").alias("source"), F.lit("listing").alias("kind"))
+    numbers = F.sequence(F.lit(1), F.lit(classified_pages))
+    classified = (pages.where("source = 'classified' and kind = 'listing'").select(F.substring_index("url", "?", 1).alias("list"))
+                  .distinct().select("list", F.explode(numbers).alias("n"))
+                  .select(F.concat("list", F.lit("?pge="), "n").alias("url"), F.lit("classified").alias("source"), F.lit("listing").alias("kind")))
+    details = extract_listings(pages).where(url_valid("url")).select("url", "source", F.lit("detail").alias("kind"))
+    known = board.unionByName(classified).unionByName(details)
+    # a url known as both is a listing page
+    known = known.groupBy("url").agg(F.min(F.struct((F.col("kind") != "listing").alias("other"), "source", "kind")).alias("page"))
+    fetched = pages.groupBy("url").agg(F.count_if(fetch_failed()).alias("failed"), F.count("*").alias("fetches"))
+    return (known.join(fetched, "url", "left").where("coalesce(failed = fetches, true)")
+            .select("url", "page.source", "page.kind", F.coalesce("failed", F.lit(0)).cast("long").alias("attempts")))
+
+
 # --- runnable jobs ------------------------------------------------------------
 
+def pages_to_fetch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages_to_fetch(read_table(spark, base_dir, "web_pages"))
+
+
+
 def page_frontier_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_frontier(read_table(spark, base_dir, "web_pages"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from jobscope import rules
 from jobscope.functions import keywords as kw
 from jobscope.operators.common import pct, top_values, wall_clock, with_scalars
 from jobscope.operators.postings import with_salary_avg
+from jobscope.sources.sinks import report_counts
 from jobscope.sources.tables import load_active, read_table
 
-log = logging.getLogger(__name__)
 
 
 def column_completeness(df: DataFrame) -> DataFrame:
@@ -149,5 +148,5 @@ def collection_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def purge_inactive_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from jobscope.session import new_run_dir
     kept, deleted = write_purged(read_table(spark, base_dir, "jobs"), new_run_dir(spark, "jobs_purged"))
-    log.info("deleted %d inactive postings", deleted)
+    report_counts(spark, "purge_inactive", {"deleted": deleted})
     return kept
