@@ -53,7 +53,8 @@ def standardized_for_trends(postings: DataFrame) -> DataFrame:
         low.alias("salary_low"), high.alias("salary_high"),
         kw.lookup_or_keep("experience", rules.EXPERIENCE_LEVELS).alias("experience_standardized"),
         kw.lookup_or_keep("location", rules.CITY_ALIASES).alias("location_standardized"),
-        P.sector_label().alias("sector_classified"))
+        P.sector_label().alias("sector_classified"),
+        F.transform(kw.taxonomy_skills(tx.plain_text("description")), lambda found: found["skill"]).alias("taxonomy_skills"))
 
 
 def _stored(frame: DataFrame, path: str) -> DataFrame:
@@ -64,7 +65,8 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
 def clean_and_profile(postings: DataFrame, out_dir: str) -> DataFrame:
     """Enrich and deduplicate postings, run the profile analyses, export them."""
     enriched = _stored(enrich_postings(postings), f"{out_dir}/_enriched")
-    raw = _stored(postings, f"{out_dir}/_input")  # statistics read salaries before imputation
+    # statistics read the postings that deduplication kept, before missing values were filled
+    raw = _stored(postings.join(enriched.select("id"), "id", "left_semi"), f"{out_dir}/_input")
     results = {
         "overview": profile.market_overview(raw),
         "date_coverage": profile.date_coverage(raw),
@@ -88,7 +90,7 @@ def clean_and_profile(postings: DataFrame, out_dir: str) -> DataFrame:
         "role_competitiveness": profile.role_competitiveness(raw),
         "share_lift": trends.sector_share_lift(raw),
         "alerts": quality.collection_alerts(raw),
-        "completeness": quality.column_completeness(raw),  # before missing values were filled
+        "completeness": quality.column_completeness(raw),
     }
     return export_results(results, out_dir)
 
@@ -147,7 +149,7 @@ def topic_report(postings: DataFrame, out_dir: str, algorithm: str = "kmeans", k
     if algorithm == "dbscan":
         labels = C.dbscan_clusters(C.sparse_points(features), len(features.model.terms), f"{out_dir}/_dbscan")
     else:
-        labels = C.kmeans_clusters(features, f"{out_dir}/_kmeans", k=k)
+        labels = C.kmeans_clusters(features, k=k)
     labels = _stored(labels, f"{out_dir}/_labels")
     results = {
         "labels": labels,

@@ -7,14 +7,13 @@ import time
 import pytest
 
 from jobscope.functions import parsing
-from jobscope.operators.clustering import lloyd_polish
 from jobscope.operators.extract import extract_with_layout
 from jobscope.operators.findings import headline_findings
+from jobscope.operators.kmeans import fit_all
 from jobscope.operators.profile import correlation_matrix, market_overview, strong_correlations, text_statistics
 from jobscope.operators.quality import purge_inactive
 from jobscope.operators.records import description_sections
 from jobscope.schemas import JOBS
-from jobscope.session import new_run_dir
 from jobscope.sources.html import parse_html, select
 from jobscope.sources.tables import union_by_name
 from jobscope.streaming.ingest import current_table_path, ingest_stream_job
@@ -87,10 +86,9 @@ def test_new_site_keeps_its_own_fields(spark):
 
 
 def test_unsettled_clusters_are_an_error(spark):
-    points = spark.createDataFrame([(i, "t", float(i)) for i in range(40)], "id long, term string, z double")
-    labels = points.selectExpr("id", "cast(id % 2 as int) cluster")
+    points = spark.createDataFrame([(i, [0], [float(i)]) for i in range(40)], "id long, idx array<int>, val array<double>")
     with pytest.raises(RuntimeError):
-        lloyd_polish(points, labels, new_run_dir(spark, "unsettled"), max_rounds=1)
+        fit_all(points, 1, [2], most_passes=1)
 
 
 def test_stream_reads_a_folder_of_records(spark, sf0001, tmp_path):
