@@ -30,6 +30,8 @@ LEAST_WORDS = 50     # length of a passage
 LEAST_MATCH = 0.8    # share of a passage's words that are the same in both documents
 GAP_COST = 0.1       # for each word between two chained seeds, in either document
 RESYNC = 4           # words that an alignment may skip on either side, and that must agree after it
+MARGIN = 60          # words around a chain that are aligned first
+SEED_BITS = 48       # of a seed's hash; equal hashes of different words are found out when texts are aligned
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 Span = tuple[int, int, int, int, int]
@@ -70,18 +72,18 @@ def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
-    """``seed, doc_id, at, before, after`` for the seeds of every document."""
+    """``seed, doc_id, place`` for the seeds of every document; ``place`` is the position and 15 bits of each mark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 owner, position, seed, before, after = seeds_of(batch["text"])
-                yield pa.RecordBatch.from_arrays([pa.array(seed), batch["doc_id"].take(pa.array(owner)),
-                                                  pa.array(position.astype(np.int32)), pa.array(before), pa.array(after)],
-                                                 ["seed", "doc_id", "at", "before", "after"])
+                place = position << 30 | before.astype(np.int64) << 15 | after
+                yield pa.RecordBatch.from_arrays([pa.array(seed & ((1 << SEED_BITS) - 1)), batch["doc_id"].take(pa.array(owner)),
+                                                  pa.array(place)], ["seed", "doc_id", "place"])
 
     rows = docs.where("text is not null and doc_id is not null").select("doc_id", "text")
-    return rows.mapInArrow(run, f"seed long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, at int, before short, after short")
+    return rows.mapInArrow(run, f"seed long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, place long")
 
 
 def seed_matches(seeds: DataFrame) -> DataFrame:
@@ -95,6 +97,8 @@ def seed_matches(seeds: DataFrame) -> DataFrame:
         return F.first(F.struct(F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"))).over(
             Window.partitionBy(*keys).orderBy("doc_id", "at"))
 
+    seeds = seeds.repartition("seed").selectExpr("seed", "doc_id", "cast(place >> 30 as int) at", "(place >> 15) & 32767 before",
+                                                 "place & 32767 after")
     order = Window.partitionBy("seed").orderBy("doc_id", "at")
     shared = (seeds.withColumn("any", first("seed")).withColumn("next", F.lead("at").over(order))
               .where("next is not null or any.other_id < doc_id").drop("next"))
@@ -195,12 +199,12 @@ def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
     return *last, same
 
 
-def passages(a: list[str], b: list[str], matches: list[tuple[int, int]]) -> list[Span]:
+def passages(a: list[str], b: list[str], matches: list[tuple[int, int]], aligned: list[Span] | None = None) -> list[Span]:
     """Aligned passages of two word lists: start and end in each, and the words that agree.
 
     Each chain is followed from its first seed to both sides, and again from
     the next seed that this did not reach; parts that lie close together, in
-    order, are one passage if enough of its words agree.
+    order, are one passage if enough of its words agree. All parts looked at are added to ``aligned``.
     """
     parts: list[Span] = []
     for chain in chains(matches):
@@ -213,6 +217,8 @@ def passages(a: list[str], b: list[str], matches: list[tuple[int, int]]) -> list
             end, other_end, right = follow(a, b, x, y, 1)
             start, other_start, left = follow(a, b, x - 1, y - 1, -1)
             own.append((start, end + 1, other_start, other_end + 1, right + left))
+        if aligned is not None:
+            aligned += own
         parts += joined(a, b, own)
     return [p for p in parts if alike(p) and min(p[1] - p[0], p[3] - p[2]) >= LEAST_WORDS]
 
@@ -242,6 +248,76 @@ def alike(span: Span) -> bool:
     return span[4] >= LEAST_MATCH * max(span[1] - span[0], span[3] - span[2])
 
 
+SPAN = ["start", "end", "other_start", "other_end", "same_words"]
+
+
+def stretch(words: list[bytes], positions: list[int], margin: int | None) -> tuple[int, int]:
+    """The words from ``margin`` before the first position to as many after the last; all without a margin."""
+    if margin is None:
+        return 0, len(words)
+    return max(min(positions) - margin, 0), min(max(positions) + SEED_WORDS + margin, len(words))
+
+
+def aligned_chains(chained: DataFrame, docs: DataFrame, margin: int | None) -> DataFrame:
+    """Align every chain of a written table ``doc_id, other_id, matches`` within ``margin`` words around it.
+
+    Returns its passages, and a row with ``cut`` true for each chain whose alignment came near the
+    end of its stretch where the text goes on. Each text is dealt out once, and only stretches of it travel on.
+    """
+    kind = chained.schema["doc_id"].dataType.simpleString()
+    matches = "matches array<struct<at: int, other_at: int>>"
+    # Under the same column names on both sides, Spark deals the texts out once and reads them for both joins.
+    texts = docs.where("text is not null").select("doc_id", "text")
+
+    def split_texts(column: pa.Array) -> Iterator[list[bytes]]:
+        """Words of each text; neighbours in a row are often the same."""
+        last, words = None, []
+        for text in column:
+            text = text.as_py()
+            if text != last:
+                last, words = text, text.encode().split()
+            yield words
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, first, more = [], [], []
+            for words, found in zip(split_texts(batch["text"]), batch["matches"]):
+                low, high = stretch(words, [m["at"] for m in found.as_py()], margin)
+                own.append(b" ".join(words[low:high]).decode())
+                first.append(low)
+                more.append(high < len(words))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other_id"], batch["matches"], pa.array(own, pa.string()),
+                                              pa.array(first, pa.int32()), pa.array(more, pa.bool_())],
+                                             ["doc_id", "other_id", "matches", "own", "first", "more"])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for n, words in enumerate(split_texts(batch["text"])):
+                found = [(m["at"], m["other_at"]) for m in batch["matches"][n].as_py()]
+                low, high = stretch(words, [y for _, y in found], margin)
+                first, a, b = batch["first"][n].as_py(), batch["own"][n].as_py().encode().split(), words[low:high]
+                looked_at: list[Span] = []
+                spans = passages(a, b, [(x - first, y - low) for x, y in found], looked_at)
+                near = 4 * RESYNC  # an alignment looks so far ahead
+                if any((first and p[0] < near) or (batch["more"][n].as_py() and p[1] > len(a) - near)
+                       or (low and p[2] < near) or (high < len(words) and p[3] > len(b) - near) for p in looked_at):
+                    rows.append((n, None, None, None, None, None, True))
+                else:
+                    rows += [(n, s + first, e + first, t + low, u + low, same, False) for s, e, t, u, same in spans]
+            n, *spans, cut = zip(*rows) if rows else [()] * 7
+            at = pa.array(n, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(at), batch["other_id"].take(at), batch["matches"].take(at),
+                 *[pa.array(s, pa.int32()) for s in spans], pa.array(cut, pa.bool_())], ["doc_id", "other_id", "matches", *SPAN, "cut"])
+
+    cuts = (chained.join(texts, "doc_id").select("doc_id", "other_id", "matches", "text")
+            .mapInArrow(cut_out, f"doc_id {kind}, other_id {kind}, {matches}, own string, first int, more boolean"))
+    return (cuts.alias("pair").join(texts.alias("other"), F.expr("pair.other_id = other.doc_id"))
+            .selectExpr("pair.doc_id", "other_id", "matches", "own", "first", "more", "other.text")
+            .mapInArrow(align, f"doc_id {kind}, other_id {kind}, {matches}, {' int, '.join(SPAN)} int, cut boolean"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least 50 words that a document shares with one of smaller id.
 
@@ -252,6 +328,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copy. A changed passage is found where two of its seeds are unchanged from
     the same document. Words are what ASCII white space separates. Null texts and ids take
     no part; rows that repeat an id are read as one document each, not compared.
+
+    Chains are aligned within a stretch of text around them. Those that reach the end of their
+    stretch are aligned again over the whole texts, so no passage is cut short.
     """
     matches = (seed_matches(document_seeds(docs)).groupBy("doc_id", "other_id")
                .agg(F.collect_list(F.struct("at", "other_at")).alias("matches"), F.max("linked").alias("linked"))
@@ -259,36 +338,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([linked or any(len(c) > 1 for c in chains([(m["at"], m["other_at"]) for m in row.as_py()]))
-                                         for row, linked in zip(batch["matches"], batch["linked"].to_pylist())],
-                                        pa.bool_()))
-
-    pairs = saved(matches.mapInArrow(chained, matches.schema), "chained-pairs")
-    # Under the same column names on both sides, Spark deals the texts out once and reads them for both joins.
-    texts = docs.where("text is not null").select("doc_id", "text")
-
-    names = ["doc_id", "start", "end", "other_id", "other_start", "other_end", "same_words"]
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for n in range(batch.num_rows):
-                a, b = (batch[c][n].as_py().encode().split() for c in ("text", "other_text"))
-                found = passages(a, b, [(m["at"], m["other_at"]) for m in batch["matches"][n].as_py()])
-                rows += [(n, *span) for span in found]
-            n, start, end, other_start, other_end, same = zip(*rows) if rows else [()] * 6
-            at = pa.array(n, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(at), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-                 batch["other_id"].take(at), pa.array(other_start, pa.int32()), pa.array(other_end, pa.int32()),
-                 pa.array(same, pa.int32())], names)
-
-    kind = pairs.schema["doc_id"].dataType.simpleString()
-    found = (pairs.alias("pair").join(texts.alias("own"), F.expr("pair.doc_id = own.doc_id"))
-             .join(texts.alias("other"), F.expr("pair.other_id = other.doc_id"))
-             .selectExpr("pair.doc_id", "other_id", "matches", "own.text", "other.text as other_text")
-             .mapInArrow(align, f"doc_id {kind}, start int, end int, other_id {kind}, "
-                                "other_start int, other_end int, same_words int"))
+            rows, found = [], []
+            for n, (pair, linked) in enumerate(zip(batch["matches"], batch["linked"].to_pylist())):
+                own = chains([(m["at"], m["other_at"]) for m in pair.as_py()])
+                if linked or any(len(c) > 1 for c in own):
+                    rows += [n] * len(own)
+                    found += [[{"at": x, "other_at": y} for x, y in c] for c in own]
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["other_id"].take(at),
+                                              pa.array(found, batch["matches"].type)], ["doc_id", "other_id", "matches"])
+
+    pairs = saved(matches.mapInArrow(chained, matches.drop("linked").schema), "chains")
+    near = saved(aligned_chains(pairs, docs, MARGIN), "passages-around-chains")
+    whole = aligned_chains(near.where("cut").select("doc_id", "other_id", "matches"), docs, None)
+    found = near.where("not cut").unionByName(whole).select("doc_id", "start", "end", "other_id", "other_start", "other_end", "same_words")
     # A span that lies within another of its document says nothing new.
     earlier = (Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "other_id", "other_start")
                .rowsBetween(Window.unboundedPreceding, -1))
