@@ -33,7 +33,7 @@ from jobscope.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-BLOCK_BYTES = 4 << 20                        # text that is handled together, at least one document
+BLOCK_BYTES = 8 << 20                        # text that is handled together, at least one document
 CUT = re.compile(r"(?<=\S)(?= \S)")        # where a single space stands between two words
 PARTS_TOGETHER = 50_000                      # parts that are aligned at once
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -67,15 +67,17 @@ class TokenizerPair:
         """Ids of each part on both sides, and whether both stand for the part's own bytes. Parts start with a space."""
         a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
         b = self.b.encode([p[1:] for p in parts], num_threads=1)  # this one adds the space
-        if all(self.given_back(parts, ids, given) for ids, given in ((a, self.a_bytes), (b, self.b_bytes))):
-            return a, b, np.ones(len(parts), bool)
-        return a, b, np.array([self.given_back([p], [x], self.a_bytes) and self.given_back([p], [y], self.b_bytes)
-                               for p, x, y in zip(parts, a, b)], bool)
+        wanted = list(map(str.encode, parts))
+        return a, b, self.given_back(wanted, a, self.a_bytes) & self.given_back(wanted, b, self.b_bytes)
 
     @staticmethod
-    def given_back(parts: list[str], ids: list[list[int]], given: list[bytes]) -> bool:
-        """Whether the tokens stand for the bytes of the parts, each for its own."""
-        return [b"".join(map(given.__getitem__, i)) for i in ids] == list(map(str.encode, parts))
+    def given_back(wanted: list[bytes], ids: list[list[int]], given: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each part stand for its bytes."""
+        found = list(map(given.__getitem__, chain.from_iterable(ids)))
+        upto = np.cumsum([0, *map(len, found)])[np.cumsum([0, *map(len, ids)])]
+        if b"".join(found) == b"".join(wanted) and (np.diff(upto) == list(map(len, wanted))).all():
+            return np.ones(len(wanted), bool)
+        return np.array([b"".join(map(given.__getitem__, i)) == w for i, w in zip(ids, wanted)], bool)
 
 
 def tokens(ids: list[list[int]], widths: np.ndarray) -> pd.DataFrame:
@@ -102,16 +104,20 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 def grouped(a: pd.DataFrame, b: pd.DataFrame, parts: int) -> tuple[np.ndarray, list[str]]:
     """For each part, the number of groups that common token ends cut it into, and the groups written out."""
     ends = np.intersect1d(a["end"], b["end"], assume_unique=True)
-    both = pd.concat([a.assign(side=0), b.assign(side=1)], ignore_index=True)
-    both["group"] = np.searchsorted(ends, both["end"])
-    both = both.iloc[np.lexsort((both["token"], both["side"], both["group"]))]
-    group, side = both["group"].to_numpy(), both["side"].to_numpy()
-    last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)
-    after = np.where(last, np.where(side == 0, "|", ";"), ",")
-    written = [f"{i}{c}" for i, c in zip(both["id"].tolist(), after.tolist())]
-    upto = np.searchsorted(both["part"], np.arange(parts + 1)).tolist()
-    groups = np.bincount(both["part"].to_numpy()[last & (side == 1)], minlength=parts)
-    return groups, ["".join(written[x:y]) for x, y in zip(upto, upto[1:])]
+    written: list[str] = [""] * (len(a) + len(b))
+    place, upto = [], []
+    for side, mark in ((a, "|"), (b, ";")):
+        last = np.isin(side["end"].to_numpy(), ends, assume_unique=True)
+        group = np.cumsum(last) - last
+        upto.append(np.concatenate([[0], np.flatnonzero(last) + 1]))  # tokens of this side before each group
+        place.append((group, [f"{i}{mark}" if end else f"{i}," for i, end in zip(side["id"].tolist(), last.tolist())]))
+    # a group's A ids stand before its B ids, and after all ids of earlier groups
+    for (group, texts), others in zip(place, (upto[1], upto[0][1:])):
+        for at, text in zip((np.arange(len(group)) + others[group]).tolist(), texts):
+            written[at] = text
+    groups = np.bincount(b["part"].to_numpy()[upto[1][1:] - 1], minlength=parts)
+    sizes = np.cumsum([0, *(np.bincount(a["part"], minlength=parts) + np.bincount(b["part"], minlength=parts))]).tolist()
+    return groups, ["".join(written[x:y]) for x, y in zip(sizes, sizes[1:])]
 
 
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -333,17 +333,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     stretch are aligned again over the whole texts, so no passage is cut short.
     """
     matches = (seed_matches(document_seeds(docs)).groupBy("doc_id", "other_id")
-               .agg(F.collect_list(F.struct("at", "other_at")).alias("matches"), F.max("linked").alias("linked"))
-               .where((F.size("matches") > 1) | F.col("linked")))
+               .agg(F.collect_list(F.struct("at", "other_at")).alias("matches"),
+                    F.collect_list(F.when(F.col("linked"), F.struct("at", "other_at"))).alias("linked"))
+               .where((F.size("matches") > 1) | (F.size("linked") > 0)))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for n, (pair, linked) in enumerate(zip(batch["matches"], batch["linked"].to_pylist())):
-                own = chains([(m["at"], m["other_at"]) for m in pair.as_py()])
-                if linked or any(len(c) > 1 for c in own):
-                    rows += [n] * len(own)
-                    found += [[{"at": x, "other_at": y} for x, y in c] for c in own]
+            for n, (pair, linked) in enumerate(zip(batch["matches"], batch["linked"])):
+                sure = {(m["at"], m["other_at"]) for m in linked.as_py()}
+                for chain in chains([(m["at"], m["other_at"]) for m in pair.as_py()]):
+                    if len(chain) > 1 or chain[0] in sure:
+                        rows.append(n)
+                        found.append([{"at": x, "other_at": y} for x, y in chain])
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["other_id"].take(at),
                                               pa.array(found, batch["matches"].type)], ["doc_id", "other_id", "matches"])
