@@ -248,6 +248,26 @@ def alike(span: Span) -> bool:
     return span[4] >= LEAST_MATCH * max(span[1] - span[0], span[3] - span[2])
 
 
+def neighbours(found: list[list[tuple[int, int]]]) -> list[list[tuple[int, int]]]:
+    """Matches of chains that lie close together in both documents, to be aligned as one.
+
+    Where a text repeats itself, its seeds all match one place, and give a chain each.
+    """
+    groups: list[list] = []  # first and last position in either document, and the matches
+    open_: list[list] = []
+    for chain in sorted(found):
+        (x, y), (x_end, y_end) = chain[0], chain[-1]
+        open_ = [g for g in open_ if g[1] >= x - MARGIN]
+        near = next((g for g in open_ if g[2] - MARGIN <= y_end and y <= g[3] + MARGIN), None)
+        if near is None:
+            near = [x, x_end, y, y_end, []]
+            groups.append(near)
+            open_.append(near)
+        near[1:4] = max(near[1], x_end), min(near[2], y), max(near[3], y_end)
+        near[4].extend(chain)
+    return [g[4] for g in groups]
+
+
 SPAN = ["start", "end", "other_start", "other_end", "same_words"]
 
 
@@ -342,10 +362,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             rows, found = [], []
             for n, (pair, linked) in enumerate(zip(batch["matches"], batch["linked"])):
                 sure = {(m["at"], m["other_at"]) for m in linked.as_py()}
-                for chain in chains([(m["at"], m["other_at"]) for m in pair.as_py()]):
-                    if len(chain) > 1 or chain[0] in sure:
-                        rows.append(n)
-                        found.append([{"at": x, "other_at": y} for x, y in chain])
+                own = [c for c in chains([(m["at"], m["other_at"]) for m in pair.as_py()]) if len(c) > 1 or c[0] in sure]
+                for group in neighbours(own):
+                    rows.append(n)
+                    found.append([{"at": x, "other_at": y} for x, y in group])
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["other_id"].take(at),
                                               pa.array(found, batch["matches"].type)], ["doc_id", "other_id", "matches"])
