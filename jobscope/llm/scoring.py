@@ -5,21 +5,24 @@ followed each context of up to five bytes. A byte that never followed the longes
 context is looked for after the next shorter one: the model pays for the
 escape, and leaves out the bytes that the longer context would have predicted.
 
-The trie grows with the corpus, so no worker holds it. Documents are handled in
-blocks. A block names each run of six bytes, and each word, once; the branch of the
-trie that a run belongs to gives its probability, and the block adds up
-those of its documents. A block's traffic so depends on how many different
-runs it has, not on its length.
+The trie grows with the corpus, so no worker holds it. It is dealt out in parts,
+and so are the counts of words. Documents are handled in blocks. A block asks each part
+once for the different runs of six bytes, or words, that it has there, in one
+packed list; the answers come back in the order of the list, and the block adds up those of
+its documents. Its traffic so depends on how many different runs it has, not on its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,9 @@ from jobscope.sources.tables import read_table
 CONTEXT = 5                   # bytes that a prediction looks back
 BRANCH = 3                    # bytes of context that runs of one branch of the trie share
 BLOCK_BYTES = 8 << 20         # text that is handled together, at least one document
-RUNS_TOGETHER = 2_000_000     # runs that one task scores, about; a branch is never split
+PART_BYTES = 32 << 20         # text for each part of the trie and of the word counts
+MOST_PARTS = 1 << 16          # beyond them parts grow, though only with the number of different runs and words
+ADDED_TOGETHER = 4_000_000    # counts that wait until they are added up
 END = "\n"                    # ends each text; no word holds it
 LOWER = np.array([b | 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -126,16 +131,52 @@ class Coded:
         return np.bincount(self.text, word_values[self.word], len(self.starts)) + word_values[-1]
 
 
-BLOCK_ROWS = "block long, doc_id {kind}, text string, word string, run long, n long"
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
 
 
-def blocks(docs: DataFrame, learns: Column) -> DataFrame:
-    """Documents in blocks, with rows for each block's documents, words and runs.
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
-    ``n`` counts the uses of a word or run in the documents that the model learns from.
+
+def packed_runs(runs: np.ndarray) -> bytes:
+    """Runs in rising order, as the steps between them."""
+    return packed(np.diff(runs, prepend=0))
+
+
+def unpacked_runs(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data))
+
+
+def packed_words(words: list[str]) -> bytes:
+    return zstandard.compress(" ".join(words).encode(), 1)
+
+
+def unpacked_words(data: bytes) -> list[str]:
+    return zstandard.decompress(data).decode().split(" ")
+
+
+def dealt(keys: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of runs or words by part and then by value, and the part of each in that order.
+
+    Runs of one branch share a part. Runs have even part numbers and words odd ones.
+    """
+    order = pc.sort_indices(keys).to_numpy()
+    if pa.types.is_string(keys.type):
+        part = (pd.util.hash_array(keys.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)).astype(np.int64) * 2 + 1
+    else:
+        branch = keys.to_numpy() >> 8 & (1 << 8 * BRANCH) - 1
+        part = (branch * 2654435761 >> 16) % parts * 2
+    order = order[np.argsort(part[order], kind="stable")]
+    return order, part[order]
+
+
+def blocks(docs: DataFrame, learns: Column, parts: int) -> DataFrame:
+    """Documents in blocks: rows with the texts, and rows with what a block asks each part.
+
+    ``keys`` are the runs or words, and ``n`` their uses in the documents that the model learns from.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    schema = BLOCK_ROWS.format(kind=rows.schema["doc_id"].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -143,46 +184,111 @@ def blocks(docs: DataFrame, learns: Column) -> DataFrame:
             at = 0
             for texts in slices_by_bytes(batch["text"], BLOCK_BYTES):
                 coded = Coded(texts)
-                learns = batch["learns"].slice(at, len(texts)).to_numpy(zero_copy_only=False)
+                ids, learns = (batch[c].slice(at, len(texts)) for c in ("doc_id", "learns"))
+                learns = learns.to_numpy(zero_copy_only=False)
                 length = np.diff([*coded.starts, len(coded.run)])
-                columns = {"doc_id": batch["doc_id"].slice(at, len(texts)), "text": texts}
-                words = {"word": coded.words, "n": pa.array(np.append(
-                    np.bincount(coded.word[learns[coded.text]], minlength=len(coded.words) - 1), learns.sum()))}
-                runs = {"run": coded.runs, "n": pa.array(np.bincount(coded.run[np.repeat(learns, length)], minlength=len(coded.runs)))}
-                for part in (columns, words, runs):
-                    size = len(next(iter(part.values())))
+                of_words = np.append(np.bincount(coded.word[learns[coded.text]], minlength=len(coded.words) - 1), learns.sum())
+                of_runs = np.bincount(coded.run[np.repeat(learns, length)], minlength=len(coded.runs))
+                asked = []
+                for keys, n in ((coded.runs, of_runs), (coded.words, of_words)):
+                    order, part = dealt(keys, parts)
+                    for some in np.split(np.arange(len(order)), np.flatnonzero(np.diff(part)) + 1):
+                        mine = keys.take(pa.array(order[some]))
+                        asked.append((part[some[0]], packed_runs(mine.to_numpy()) if keys is coded.runs else packed_words(mine.to_pylist()),
+                                      packed(n[order[some]].astype(np.int64))))
+                part, keys, n = zip(*asked)
+                for size, columns in ((len(texts), {"doc_id": ids, "text": texts}),
+                                      (len(asked), {"part": pa.array(part, pa.int64()), "keys": pa.array(keys, pa.binary()),
+                                                    "n": pa.array(n, pa.binary())})):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(size, block)), *[part.get(c, pa.nulls(size, t)) for c, t in (
-                            ("doc_id", batch["doc_id"].type), ("text", pa.string()), ("word", pa.string()),
-                            ("run", pa.int64()), ("n", pa.int64()))]], ["block", "doc_id", "text", "word", "run", "n"])
+                        [pa.array(np.full(size, block)), *[columns.get(c, pa.nulls(size, t)) for c, t in (
+                            ("doc_id", ids.type), ("text", pa.string()), ("part", pa.int64()), ("keys", pa.binary()),
+                            ("n", pa.binary()))]], ["block", "doc_id", "text", "part", "keys", "n"])
                 at += len(texts)
                 block += 1
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, f"block long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string, "
+                                "part long, keys binary, n binary")
 
 
-def run_chances(runs: DataFrame) -> DataFrame:
-    """``run, value``: the log-probability of every run of a written table ``run, n``.
+def add_runs(lists: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different runs in rising order with the sums of their counts; few lists wait at a time."""
+    def added() -> tuple[np.ndarray, np.ndarray]:
+        runs, at = np.unique(np.concatenate([r for r, _ in waiting]), return_inverse=True)
+        return runs, np.bincount(at, np.concatenate([n for _, n in waiting]), len(runs)).astype(np.int64)
 
-    The shortest contexts, at most 2^24 runs of three bytes, go to every worker. The rest
-    of the trie is dealt out by branch; a branch has at most 2^24 runs too.
-    """
-    short = F.col("run").bitwiseAND(F.lit((1 << 8 * BRANCH) - 1))
-    low = runs.where("n > 0").groupBy(short.alias("run")).agg(F.sum("n").alias("n")).toPandas()
-    shared = runs.sparkSession.sparkContext.broadcast(
-        levels(low["run"].to_numpy(np.int64), low["n"].to_numpy(np.int64), range(BRANCH)))
+    waiting, size, limit = [], 0, ADDED_TOGETHER
+    for runs, n in lists:
+        waiting.append((runs, n))
+        size += len(runs)
+        if size > limit:
+            waiting = [added()]
+            size = len(waiting[0][0])
+            limit = ADDED_TOGETHER + 2 * size
+    return added()
+
+
+def part_counts(asked: DataFrame, parts: int) -> DataFrame:
+    """``part, keys, n, known, total``: all runs or words of each part, and how often the model learns them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("part", "keys", "n"))))
+        for part, mine in groupby(rows, itemgetter(0)):
+            if part % 2:
+                times: dict[str, int] = {}
+                for _, keys, n in mine:
+                    for word, k in zip(unpacked_words(keys), unpacked(n).tolist()):
+                        times[word] = times.get(word, 0) + k
+                keys, n = packed_words(list(times)), np.array(list(times.values()), np.int64)
+            else:
+                runs, n = add_runs((unpacked_runs(keys), unpacked(n)) for _, keys, n in mine)
+                keys = packed_runs(runs)
+            yield pa.RecordBatch.from_pylist([{"part": part, "keys": keys, "n": packed(n), "known": int((n > 0).sum()), "total": int(n.sum())}])
+
+    return (asked.repartition(2 * parts, "part").sortWithinPartitions("part")
+            .mapInArrow(run, "part long, keys binary, n binary, known long, total long"))
+
+
+def short_contexts(counts: DataFrame) -> list[Level]:
+    """The trie's levels above its branches: at most 2^24 runs of three bytes, which every worker gets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, n in zip(batch["keys"].to_pylist(), batch["n"].to_pylist()):
+                runs, times = add_runs(iter([(followed(unpacked_runs(keys), BRANCH - 1), unpacked(n))]))
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(times)], ["run", "n"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if parts:
-            table = pa.Table.from_batches(parts)
-            run, n = table["run"].to_numpy(), table["n"].to_numpy()
-            trie = levels(run, n, range(BRANCH, CONTEXT + 1), shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(log_chances(trie, run))], ["run", "value"])
+    low = (counts.where("part % 2 = 0").select("keys", "n").mapInArrow(run, "run long, n long")
+           .where("n > 0").groupBy("run").agg(F.sum("n").alias("n")).toPandas())
+    return levels(low["run"].to_numpy(np.int64), low["n"].to_numpy(np.int64), range(BRANCH))
 
-    groups = -(-runs.count() // RUNS_TOGETHER) or 1
-    branch = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * BRANCH) - 1))
-    return runs.repartition(groups, branch).mapInArrow(score, "run long, value double")
+
+def answers(asked: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """``block, part, found``: log-probabilities of the runs, or counts of the words, that a block asks a part for.
+
+    A task holds one part at a time, and reads the questions to it one after another.
+    """
+    shared = asked.sparkSession.sparkContext.broadcast(short_contexts(counts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = chances = times = None
+        for batch in batches:
+            found = []
+            for part, block, keys, n in zip(*(batch[c].to_pylist() for c in ("part", "block", "keys", "n"))):
+                if block is None and part % 2:
+                    times = dict(zip(unpacked_words(keys), unpacked(n).tolist()))
+                elif block is None:
+                    runs, n = unpacked_runs(keys), unpacked(n)
+                    chances = log_chances(levels(runs, n, range(BRANCH, CONTEXT + 1), shared.value), runs)
+                elif part % 2:
+                    found.append((block, part, packed(np.array([times[w] for w in unpacked_words(keys)], np.int64))))
+                else:
+                    found.append((block, part, packed(chances[np.searchsorted(runs, unpacked_runs(keys))])))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))],
+                                                 ["block", "part", "found"])
+
+    learned = counts.select("part", F.lit(None).cast("long").alias("block"), "keys", "n")
+    return (learned.unionByName(asked).repartition(2 * parts, "part").sortWithinPartitions("part", F.asc_nulls_first("block"))
+            .mapInArrow(run, "block long, part long, found binary"))
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -195,28 +301,32 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     byte model. Null texts count as empty and have the end alone. Repeated rows stay, and count as
     often as they occur; other columns are ignored. With nothing to learn from, all bytes are equally likely.
     """
-    rows = saved(blocks(docs, learns), "text-blocks")
-    words = saved(rows.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    known = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    runs = saved(rows.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")), "run-counts")
-    chance = F.log10((F.col("n") + 1) / F.lit(known.tokens + known.words + 1))
-    values = (rows.select("block", "word").join(words, "word").select(
-        "block", "word", F.lit(None).cast("long").alias("run"), chance.alias("value"), (F.col("n") > 0).alias("known"))
-        .unionByName(rows.select("block", "run").join(run_chances(runs), "run"), allowMissingColumns=True))
-
-    def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(size // PART_BYTES + 1, MOST_PARTS)
+    rows = saved(blocks(docs, learns, parts), "text-blocks")
+    asked = rows.where("part is not null").select("part", "block", "keys", "n")
+    counts = saved(part_counts(asked, parts), "part-counts")
+    known = counts.where("part % 2 = 1").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"),
+                                             F.coalesce(F.sum("known"), F.lit(0)).alias("words")).first()
+
+    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         coded = Coded(texts["text"].combine_chunks())
-        of_words, of_runs = (values.filter(pc.is_valid(values[c])) for c in ("word", "run"))
-        of_words = of_words.take(pc.index_in(coded.words, of_words["word"]).fill_null(0))  # '' is no word and not used
-        of_runs = of_runs["value"].take(pc.index_in(coded.runs, of_runs["run"])).to_numpy()
+        found = found.sort_by("part")
+        values = []
+        for keys, odd, kind in ((coded.runs, 0, np.float64), (coded.words, 1, np.int64)):
+            mine = [unpacked(f, kind) for part, f in zip(found["part"].to_pylist(), found["found"].to_pylist()) if part % 2 == odd]
+            values.append(np.empty(len(keys)))
+            values[-1][dealt(keys, parts)[0]] = np.concatenate(mine)
+        of_runs, times = values
         return pa.table({
-            "doc_id": texts["doc_id"], "n_tokens": pa.array(coded.sums(np.ones(len(coded.words))).astype(np.int64)),
-            "n_known": pa.array(coded.sums(of_words["known"].to_numpy().astype(float)).astype(np.int64)),
-            "base_score": pa.array(coded.sums(of_words["value"].to_numpy())),
+            "doc_id": texts["doc_id"], "n_tokens": pa.array(coded.sums(np.ones(len(times))).astype(np.int64)),
+            "n_known": pa.array(coded.sums((times > 0).astype(float)).astype(np.int64)),
+            "base_score": pa.array(coded.sums(np.log10((times + 1) / (known.tokens + known.words + 1)))),
             "score": pa.array(np.add.reduceat(of_runs[coded.run], coded.starts))})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = (rows.where("text is not null").select(F.col("block").alias("within"), "doc_id", "text").groupBy("within").cogroup(values.groupBy("block"))
+    texts = rows.where("part is null").select(F.col("block").alias("within"), "doc_id", "text")
+    scored = (texts.groupBy("within").cogroup(answers(asked, counts, parts).groupBy("block"))
               .applyInArrow(add_up, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
