@@ -156,6 +156,13 @@ def unpacked_words(data: bytes) -> list[str]:
     return zstandard.decompress(data).decode().split(" ")
 
 
+def packed_table(columns: dict[str, pa.Array]) -> bytes:
+    batch, sink = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def dealt(keys: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of runs or words by part and then by value, and the part of each in that order.
 
@@ -172,7 +179,7 @@ def dealt(keys: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(docs: DataFrame, learns: Column, parts: int) -> DataFrame:
-    """Documents in blocks: rows with the texts, and rows with what a block asks each part.
+    """Documents in blocks: a row with the packed texts of each, and rows with what it asks each part.
 
     ``keys`` are the runs or words, and ``n`` their uses in the documents that the model learns from.
     """
@@ -196,19 +203,15 @@ def blocks(docs: DataFrame, learns: Column, parts: int) -> DataFrame:
                         mine = keys.take(pa.array(order[some]))
                         asked.append((part[some[0]], packed_runs(mine.to_numpy()) if keys is coded.runs else packed_words(mine.to_pylist()),
                                       packed(n[order[some]].astype(np.int64))))
-                part, keys, n = zip(*asked)
-                for size, columns in ((len(texts), {"doc_id": ids, "text": texts}),
-                                      (len(asked), {"part": pa.array(part, pa.int64()), "keys": pa.array(keys, pa.binary()),
-                                                    "n": pa.array(n, pa.binary())})):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(size, block)), *[columns.get(c, pa.nulls(size, t)) for c, t in (
-                            ("doc_id", ids.type), ("text", pa.string()), ("part", pa.int64()), ("keys", pa.binary()),
-                            ("n", pa.binary()))]], ["block", "doc_id", "text", "part", "keys", "n"])
+                part, keys, n = zip((None, None, None), *asked)
+                whole = [packed_table({"doc_id": ids, "text": texts}), *[None] * len(asked)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), block)), pa.array(whole, pa.binary()), pa.array(part, pa.int64()),
+                     pa.array(keys, pa.binary()), pa.array(n, pa.binary())], ["block", "texts", "part", "keys", "n"])
                 at += len(texts)
                 block += 1
 
-    return rows.mapInArrow(run, f"block long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string, "
-                                "part long, keys binary, n binary")
+    return rows.mapInArrow(run, "block long, texts binary, part long, keys binary, n binary")
 
 
 def add_runs(lists: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -309,7 +312,8 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     known = counts.where("part % 2 = 1").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"),
                                              F.coalesce(F.sum("known"), F.lit(0)).alias("words")).first()
 
-    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
+    def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
+        texts = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
         coded = Coded(texts["text"].combine_chunks())
         found = found.sort_by("part")
         values = []
@@ -324,8 +328,8 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
             "base_score": pa.array(coded.sums(np.log10((times + 1) / (known.tokens + known.words + 1)))),
             "score": pa.array(np.add.reduceat(of_runs[coded.run], coded.starts))})
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    texts = rows.where("part is null").select(F.col("block").alias("within"), "doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = rows.where("part is null").select(F.col("block").alias("within"), "texts")
     scored = (texts.groupBy("within").cogroup(answers(asked, counts, parts).groupBy("block"))
               .applyInArrow(add_up, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"),
