@@ -52,6 +52,12 @@ def test_scripts_end_at_their_closing_tag_only():
             assert blocks_of(nodes, np.ones(len(nodes), bool)) == "one\n\ntwo"
 
 
+def test_quotes_inside_tags():
+    for tag in ("a title=don't", 'a "', "a b='>' c", 'a b = "x>y"', 'a b="', "a b==", "a b=c'd='e"):
+        nodes = parse(f"<{tag}>one two</a> three isn't four <b>five</b>")
+        assert blocks_of(nodes, np.ones(len(nodes), bool)) == "one two three isn't four five"
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((2000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.3)).astype(float)
