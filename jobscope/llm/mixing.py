@@ -163,7 +163,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     A document that the mix takes whole keeps its text as it is; one that it
     takes in part keeps the taken blocks, in order; one that it takes twice
     comes twice. Documents without words are not part of a mix. ``n_chars``, if
-    there is one, follows the new text. Rows that repeat ``doc_id``, source and
+    there is one, follows the new text; all other columns stay, whatever their names. Rows that repeat ``doc_id``, source and
     text all get the words taken from the first of them.
     """
     pieces = mixed_pieces(docs, **options).where("uses > 0 and high > low")
@@ -181,11 +181,12 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
         return F.array_join(F.flatten(F.transform(F.col("spans"), lambda s: F.slice(
             words, (s["low"] + 1).cast("int"), (s["high"] - s["low"]).cast("int")))), "")
 
-    part = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD_AND_GAP), F.lit(0))), cut)[0]
-    taken = docs.join(passes, docs.doc_id.eqNullSafe(passes.taken_id)
-                      & (F.xxhash64(docs.text) == passes.text_hash))
-    text = F.when(F.col("whole"), F.col("text")).otherwise(part)
-    out = taken.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
+    old = F.col("row.text")
+    part = F.transform(F.array(F.regexp_extract_all(old, F.lit(WORD_AND_GAP), F.lit(0))), cut)[0]
+    rows = docs.select(F.struct("*").alias("row"))  # so that no column of theirs clashes with the spans
+    taken = rows.join(passes, F.col("row.doc_id").eqNullSafe(F.col("taken_id")) & (F.xxhash64(old) == F.col("text_hash")))
+    text = F.when(F.col("whole"), old).otherwise(part)
+    out = taken.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 

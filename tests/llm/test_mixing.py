@@ -78,5 +78,11 @@ def test_odd_rows(odd_docs):
     assert len(rows) == odd_docs.count()
     assert all(0 <= r.taken <= 2 * r.size for r in rows)
     assert mix_documents(odd_docs).columns == odd_docs.columns
+    names = "spans", "whole", "row", "uses", "taken_id", "text_hash", "size", "low"
+    clashing = odd_docs.select("*", *[F.lit(7).alias(c) for c in names])
+    mixed = mix_documents(clashing)
+    assert mixed.columns == clashing.columns
+    assert sorted(map(str, mixed.select(odd_docs.columns).collect())) == sorted(map(str, mix_documents(odd_docs).collect()))
+    assert mixed.where("spans = 7 and whole = 7 and row = 7").count() == mixed.count() > 0
     assert words_taken(odd_docs.where("false")).count() == 0
     assert mix_documents(odd_docs.where("false")).count() == 0
