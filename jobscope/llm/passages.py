@@ -6,7 +6,8 @@ ones that also hold the same seed shortly before or after it. A common phrase
 in some smaller document so takes no seed from a document that holds more of
 the passage, and a passage in very many documents costs a few matches for each.
 The matches of two documents are chained in order, and the chains are aligned
-word by word.
+word by word. Most pairs of documents turn out to share no passage. This shows
+already when each word is a single byte, so whole texts travel only for the rest.
 """
 
 from __future__ import annotations
@@ -31,11 +32,20 @@ LEAST_MATCH = 0.8    # share of a passage's words that are the same in both docu
 GAP_COST = 0.1       # for each word between two chained seeds, in either document
 RESYNC = 4           # words that an alignment may skip on either side, and that must agree after it
 SEED_BITS = 48       # of a seed's hash; equal hashes of different words are found out when texts are aligned
+SKIPS = sorted(((p, q) for p in range(RESYNC + 1) for q in range(RESYNC + 1) if p or q), key=lambda s: (max(s), sum(s)))
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 Span = tuple[int, int, int, int, int]
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and the hashes of all words in a row."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))  # without an empty word at either end
+    coded = words.flatten().dictionary_encode()
+    each = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False)) if len(coded) else np.zeros(0, np.uint64)
+    return np.diff(words.offsets.to_numpy()), each[coded.indices.to_numpy()]
+
+
 def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, word position and hash of the seeds kept of each text, and marks of what is before and after.
 
@@ -44,11 +54,7 @@ def seeds_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     says so, which changed words nearby do not affect. The marks are 15 bits
     of the lowest hash in the windows that end before the seed and start after it.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))  # without an empty word at either end
-    coded = words.flatten().dictionary_encode()
-    each = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False)) if len(coded) else np.zeros(0, np.uint64)
-    hashes = each[coded.indices.to_numpy()]
-    length = np.diff(words.offsets.to_numpy())
+    length, hashes = hashed_words(texts)
     count = np.maximum(length - SEED_WORDS + 1, 0)
     owner = np.repeat(np.arange(len(length)), count)
     position = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -85,6 +91,23 @@ def document_seeds(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"seed long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, place long")
 
 
+def word_bytes(docs: DataFrame) -> DataFrame:
+    """``doc_id, words``: each text as one byte of the hash of every word. Equal words have equal bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                length, hashes = hashed_words(batch["text"])
+                ends = np.cumsum(length)
+                short = hashes.astype(np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array([short[a:b].tobytes() for a, b in zip(ends - length, ends)], pa.binary())],
+                    ["doc_id", "words"])
+
+    rows = docs.where("text is not null and doc_id is not null").select("doc_id", "text")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, words binary")
+
+
 def seed_matches(seeds: DataFrame) -> DataFrame:
     """``doc_id, at, other_id, other_at, linked``: each seed with the smaller documents it is compared with.
 
@@ -152,7 +175,7 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return found
 
 
-def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int, int, int]:
+def follow(a: list | bytes, b: list | bytes, i: int, j: int, step: int) -> tuple[int, int, int]:
     """Align onwards from two equal words, forwards or backwards: the last equal words and how many agree.
 
     Where words differ, up to ``RESYNC`` words are skipped on either side to the
@@ -160,7 +183,6 @@ def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
     one for one as long as more of them agree than differ.
     """
     same = 0
-    skips = sorted(((p, q) for p in range(RESYNC + 1) for q in range(RESYNC + 1) if p or q), key=lambda s: (max(s), sum(s)))
     reach = step * RESYNC
 
     def agree(x: int, y: int) -> bool:
@@ -185,7 +207,12 @@ def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
             last, same = (i, j), same + 1
             i, j = i + step, j + step
             continue
-        skip = next(((p, q) for p, q in skips if agree(i + step * p, j + step * q)), None)
+        skip = None
+        for p, q in SKIPS:
+            x, y = i + step * p, j + step * q
+            if 0 <= x < len(a) and 0 <= y < len(b) and a[x] == b[y] and agree(x, y):
+                skip = p, q
+                break
         if skip is None:
             onward, equal = one_for_one(i, j)
             if not onward:
@@ -198,7 +225,7 @@ def follow(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
     return *last, same
 
 
-def passages(a: list[str], b: list[str], matches: list[tuple[int, int]]) -> list[Span]:
+def passages(a: list | bytes, b: list | bytes, matches: list[tuple[int, int]]) -> list[Span]:
     """Aligned passages of two word lists: start and end in each, and the words that agree.
 
     Each chain is followed from its first seed to both sides, and again from
@@ -220,7 +247,7 @@ def passages(a: list[str], b: list[str], matches: list[tuple[int, int]]) -> list
     return [p for p in parts if alike(p) and min(p[1] - p[0], p[3] - p[2]) >= LEAST_WORDS]
 
 
-def joined(a: list[str], b: list[str], parts: list[Span]) -> list[Span]:
+def joined(a: list | bytes, b: list | bytes, parts: list[Span]) -> list[Span]:
     """Join each part with the furthest one after it such that enough words agree over all of them."""
     found, at = [], 0
     while at < len(parts):
@@ -245,6 +272,29 @@ def alike(span: Span) -> bool:
     return span[4] >= LEAST_MATCH * max(span[1] - span[0], span[3] - span[2])
 
 
+def pairs_with_passages(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs, once each, that have a passage when words are compared by one byte each.
+
+    Few different words have the same byte, and hardly ever several in a row. If they do, a pair
+    may be kept for nothing, which shows when its texts are aligned.
+    """
+    words = saved(word_bytes(docs), "word-bytes")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for n in range(batch.num_rows):
+                a, b = (batch[c][n].as_py() for c in ("words", "other_words"))
+                kept.append(bool(passages(a, b, [(m["at"], m["other_at"]) for m in batch["matches"][n].as_py()])))
+            yield batch.select(["doc_id", "other_id", "matches"]).filter(pa.array(kept, pa.bool_()))
+
+    both = (pairs.alias("pair").join(words.alias("own"), F.expr("pair.doc_id = own.doc_id"))
+            .join(words.alias("other"), F.expr("pair.other_id = other.doc_id"))
+            .selectExpr("pair.doc_id", "other_id", "matches", "own.words", "other.words as other_words"))
+    found = both.mapInArrow(check, pairs.select("doc_id", "other_id", "matches").schema)
+    return saved(found.groupBy("doc_id", "other_id").agg(F.first("matches").alias("matches")), "pairs-with-passages")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least 50 words that a document shares with one of smaller id.
 
@@ -266,7 +316,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                          for row, linked in zip(batch["matches"], batch["linked"].to_pylist())],
                                         pa.bool_()))
 
-    pairs = saved(matches.mapInArrow(chained, matches.schema), "chained-pairs")
+    pairs = pairs_with_passages(saved(matches.mapInArrow(chained, matches.schema), "chained-pairs"), docs)
     # Under the same column names on both sides, Spark deals the texts out once and reads them for both joins.
     texts = docs.where("text is not null").select("doc_id", "text")
 

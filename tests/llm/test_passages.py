@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from jobscope.llm.passages import GAP_COST, SEED_WORDS, WINDOW, chains, repeated_passages, seeds_of
+from jobscope.llm.passages import GAP_COST, SEED_WORDS, WINDOW, chains, pairs_with_passages, repeated_passages, seeds_of
 
 
 def words(rng, n):
@@ -100,3 +100,15 @@ def test_changed_passages_of_50_to_70_words(spark):
 def test_odd_rows(spark, odd_docs):
     assert {r.doc_id for r in repeated_passages(odd_docs).collect()} == set()
     assert repeated_passages(odd_docs.where("false")).count() == 0
+
+
+def test_texts_travel_only_for_pairs_with_a_passage(spark):
+    rng = random.Random(7)
+    exact, changed, phrase = words(rng, 60), words(rng, 80), words(rng, 30)
+    other = [w if n % 12 else "x" for n, w in enumerate(changed, 1)]
+    docs = [words(rng, 60) + part + words(rng, 60) for part in (exact, exact, changed, other, phrase, phrase)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(n + 1, n, [(60 + 12 * k, 60 + 12 * k) for k in range(2)]) for n in (0, 2, 4)],
+                                  "doc_id long, other_id long, matches array<struct<at: int, other_at: int>>")
+    found = pairs_with_passages(pairs, table.unionByName(table.where("doc_id = 1")))
+    assert sorted((r.doc_id, r.other_id) for r in found.collect()) == [(1, 0), (3, 2)]
