@@ -153,8 +153,23 @@ def tag_language(postings: DataFrame) -> DataFrame:
 
 # --- skills -----------------------------------------------------------------
 
+SKILLS_FOUND = "skills_found"   # where a table keeps the default skills of its descriptions
+
+
+def found_skills(postings: DataFrame, skills=None) -> Column:
+    """Skills in each description: as stored by :func:`search_skills`, or else searched for in the text."""
+    if skills is None and SKILLS_FOUND in postings.columns:
+        return F.col(SKILLS_FOUND)
+    return kw.extract_skills("description", skills)
+
+
+def search_skills(postings: DataFrame) -> DataFrame:
+    """Add the default skills found, so that several statistics of one stored table need no further search."""
+    return postings.withColumn(SKILLS_FOUND, kw.extract_skills("description"))
+
+
 def with_skills(postings: DataFrame, col: str = "description", skills=None) -> DataFrame:
-    s = kw.extract_skills(col, skills)
+    s = found_skills(postings, skills) if col == "description" else kw.extract_skills(col, skills)
     return postings.withColumn("skills", s).withColumn("skills_count", F.size("skills").cast("int"))
 
 
@@ -172,7 +187,7 @@ def extract_taxonomy_skills(postings: DataFrame, taxonomy=None) -> DataFrame:
 
 def skill_posting_counts(postings: DataFrame, skills=None) -> DataFrame:
     """``(skill, postings)``: how many postings mention each default skill."""
-    return (postings.select(F.explode(kw.extract_skills("description", skills)).alias("skill"))
+    return (postings.select(F.explode(found_skills(postings, skills)).alias("skill"))
             .groupBy("skill").agg(F.count(F.lit(1)).alias("postings")))
 
 

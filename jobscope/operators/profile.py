@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobscope import rules
-from jobscope.functions import keywords as kw
 from jobscope.functions import text as tx
 from jobscope.operators.common import (pct, rank_within, top_k, top_values, unpivot_fields,
                                        value_counts, with_scalars, wall_clock)
-from jobscope.operators.postings import with_salary_avg
+from jobscope.operators.postings import found_skills, with_salary_avg
 from jobscope.sources.tables import load_active
 
 AS_OF = dt.datetime(2026, 6, 2)
@@ -110,7 +109,7 @@ def text_length_histogram(postings: DataFrame, fields=("description", "requireme
 def numeric_measures(postings: DataFrame) -> DataFrame:
     """Postings with ``salary_avg`` and ``skills_count`` added."""
     with_avg = with_salary_avg(postings)
-    return with_avg.withColumn("skills_count", F.size(kw.extract_skills("description")))
+    return with_avg.withColumn("skills_count", F.size(found_skills(postings)))
 
 
 def numeric_profile(postings: DataFrame, fields=("salary_avg", "view_count", "likes", "skills_count")) -> DataFrame:
@@ -214,7 +213,7 @@ def market_maturity(postings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("sector").alias("sectors"),
         F.count_distinct("fonction").alias("functions"),
-        F.avg(F.size(kw.extract_skills("description"))).alias("average_skills_per_job"))
+        F.avg(F.size(found_skills(postings))).alias("average_skills_per_job"))
     return agg.select(
         F.try_divide(F.col("sectors").cast("double"), F.col("rows")).alias("sector_diversity"),
         F.try_divide(F.col("functions").cast("double"), F.col("rows")).alias("function_diversity"),

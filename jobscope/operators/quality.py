@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope import rules
-from jobscope.functions import keywords as kw
 from jobscope.operators.common import pct, top_values, wall_clock, with_scalars
-from jobscope.operators.postings import with_salary_avg
+from jobscope.operators.postings import SKILLS_FOUND, found_skills, with_salary_avg
 from jobscope.sources.sinks import report_counts
 from jobscope.sources.tables import load_active, read_table
 
@@ -82,12 +81,12 @@ def quality_score(df: DataFrame) -> DataFrame:
 def collection_alerts(postings: DataFrame, thresholds=None) -> DataFrame:
     """Four data-collection checks, each with value, threshold and whether it fires."""
     th = dict(rules.ALERT_THRESHOLDS, **(thresholds or {}))
-    worst_missing = column_completeness(postings).agg(F.max("missing_pct").alias("missing_values"))
-    measured = with_salary_avg(postings.select("salary", "description"))
+    worst_missing = column_completeness(postings.drop(SKILLS_FOUND)).agg(F.max("missing_pct").alias("missing_values"))
+    measured = with_salary_avg(postings.select("salary", found_skills(postings).alias("skills")))
     cover = measured.agg(
         F.count(F.lit(1)).alias("rows"),
         pct(F.count_if(F.col("salary_avg").isNotNull()), F.count(F.lit(1))).alias("salary_coverage"),
-        pct(F.count_if(F.size(kw.extract_skills("description")) > 0), F.count(F.lit(1))).alias("skill_coverage"))
+        pct(F.count_if(F.size("skills") > 0), F.count(F.lit(1))).alias("skill_coverage"))
     top3 = top_values(postings, "location", 3).agg(F.sum("count").alias("top3"))
     vals = with_scalars(with_scalars(worst_missing, cover), top3).select(
         "missing_values", "salary_coverage", "skill_coverage",

@@ -15,7 +15,7 @@ from jobscope import rules
 from jobscope.functions import keywords as kw
 from jobscope.functions import text as tx
 from jobscope.operators.common import rank_within, top_k, top_values, with_scalars
-from jobscope.operators.postings import skill_posting_counts
+from jobscope.operators.postings import found_skills, skill_posting_counts
 from jobscope.sources.tables import load_active
 
 
@@ -28,7 +28,7 @@ def skill_demand(postings: DataFrame, k: int = 20, skills=None) -> DataFrame:
 
 def skill_diversity(postings: DataFrame, skills=None) -> DataFrame:
     """Distinct skills, distinct skills per mention, mean skills per posting."""
-    found = postings.select(kw.extract_skills("description", skills).alias("s"))
+    found = postings.select(found_skills(postings, skills).alias("s"))
     per_posting = found.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("s")).alias("mentions"))
     distinct = found.select(F.explode("s").alias("skill")).agg(F.count_distinct("skill").alias("distinct_skills"))
     return with_scalars(distinct, per_posting).select(
@@ -67,7 +67,7 @@ def top_skills_per_sector(postings: DataFrame, n_sectors: int = 5, k: int = 10,
     """
     top = top_values(postings, "sector", n_sectors).select("sector")
     rows = postings.join(F.broadcast(top), "sector", "left_semi")
-    found = rows.select("sector", F.explode(kw.extract_skills("description", skills)).alias("skill"))
+    found = rows.select("sector", F.explode(found_skills(postings, skills)).alias("skill"))
     counts = found.groupBy("sector", "skill").agg(F.count(F.lit(1)).alias("postings"))
     return rank_within(counts, ["sector"], [F.desc("postings"), F.asc("skill")], k).select(
         "sector", F.col("rank").cast("int"), "skill", "postings")
@@ -79,7 +79,7 @@ def skill_tables(postings: DataFrame, skills=None, taxonomy=None) -> tuple[DataF
     bridge with relevance 1.0."""
     taxonomy = taxonomy or rules.SKILL_TAXONOMY
     bridge = postings.select(F.col("id").alias("job_id"),
-                             F.explode(kw.extract_skills("description", skills)).alias("skill_name"))
+                             F.explode(found_skills(postings, skills)).alias("skill_name"))
     bridge = bridge.withColumn("relevance_score", F.lit(1.0))
     cat_map = {}
     for category, names in taxonomy:

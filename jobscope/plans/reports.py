@@ -29,7 +29,7 @@ def enrich_postings(postings: DataFrame, top_n_skills: int = 20) -> DataFrame:
     medians for imputation after it. Skills are found in the text as stored,
     since cleaning would break names like ``ci/cd``."""
     top = top_k(P.skill_posting_counts(postings), [F.desc("postings"), F.asc("skill")], top_n_skills).collect()
-    base = P.clean_text_fields(P.with_skills(postings), keep_other_columns=True)
+    base = P.clean_text_fields(P.with_skills(postings).drop(P.SKILLS_FOUND), keep_other_columns=True)
     base = base.withColumns(P.date_columns("date_posted"))
     base = base.withColumns(P.salary_columns("salary"))
     cats = P.category_columns()
@@ -64,32 +64,34 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
 
 def clean_and_profile(postings: DataFrame, out_dir: str) -> DataFrame:
     """Enrich and deduplicate postings, run the profile analyses, export them."""
-    enriched = _stored(enrich_postings(postings), f"{out_dir}/_enriched")
+    searched = _stored(P.search_skills(postings), f"{out_dir}/_searched")
+    enriched = _stored(enrich_postings(searched), f"{out_dir}/_enriched")
     # statistics read the postings that deduplication kept, before missing values were filled
-    raw = _stored(postings.join(enriched.select("id"), "id", "left_semi"), f"{out_dir}/_input")
+    with_skills = _stored(searched.join(enriched.select("id"), "id", "left_semi"), f"{out_dir}/_input")
+    raw = with_skills.drop(P.SKILLS_FOUND)
     results = {
         "overview": profile.market_overview(raw),
         "date_coverage": profile.date_coverage(raw),
         "distributions": profile.category_distribution(raw),
         "category_profile": profile.category_profile(raw),
         "entropy": profile.category_entropy(raw),
-        "numeric_profile": profile.numeric_profile(raw),
-        "correlations": profile.correlation_matrix(raw),
-        "strong_correlations": profile.strong_correlations(raw),
+        "numeric_profile": profile.numeric_profile(with_skills),
+        "correlations": profile.correlation_matrix(with_skills),
+        "strong_correlations": profile.strong_correlations(with_skills),
         "daily_postings": trends.daily_postings(raw),
         "trend_direction": trends.trend_direction(raw),
         "weekly_sector_growth": trends.weekly_sector_growth(raw),
-        "skill_demand": skills.skill_demand(raw),
-        "skills_per_sector": skills.top_skills_per_sector(raw),
-        "skill_diversity": skills.skill_diversity(raw),
+        "skill_demand": skills.skill_demand(with_skills),
+        "skills_per_sector": skills.top_skills_per_sector(with_skills),
+        "skill_diversity": skills.skill_diversity(with_skills),
         "major_cities": profile.major_city_profile(raw),
         "salary_by_group": salary.salary_by_group(raw),
         "top_paying_sectors": salary.top_paying_sectors(raw),
-        "maturity": profile.market_maturity(raw),
+        "maturity": profile.market_maturity(with_skills),
         "competition": profile.competition_level(raw),
         "role_competitiveness": profile.role_competitiveness(raw),
         "share_lift": trends.sector_share_lift(raw),
-        "alerts": quality.collection_alerts(raw),
+        "alerts": quality.collection_alerts(with_skills),
         "completeness": quality.column_completeness(raw),
     }
     return export_results(results, out_dir)

@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from jobscope.operators.profile import market_overview
+from jobscope.operators import postings as P
+from jobscope.operators.profile import market_overview, numeric_profile
+from jobscope.operators.quality import collection_alerts
+from jobscope.operators.skills import skill_diversity
 from jobscope.plans.reports import clean_and_profile, enrich_postings, standardized_for_trends
 from jobscope.sources.sinks import export_results
 from jobscope.sources.tables import load_active
@@ -27,3 +30,13 @@ def test_exports_count_rows_not_lines(spark, tmp_path):
     for kind in ("csv", "json", "parquet"):
         manifest = export_results({"one": rows, "none": rows.where("false")}, str(tmp_path / kind), kind)
         assert {r.name: r.rows for r in manifest.collect()} == {"one": 3, "none": 0}
+
+
+def test_statistics_use_the_skills_already_found(spark, sf0001, tmp_path):
+    postings = load_active(spark, sf0001)
+    P.search_skills(postings).write.parquet(str(tmp_path / "searched"))
+    searched = spark.read.parquet(str(tmp_path / "searched"))
+    for statistic in (numeric_profile, skill_diversity, collection_alerts, P.skill_posting_counts):
+        found = statistic(searched)
+        assert sorted(found.collect()) == sorted(statistic(postings).collect())
+        assert "python" not in found._jdf.queryExecution().optimizedPlan().toString()  # no keyword is searched for again
